@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.kv import last_wins_map
 from ..functions.text import digits_int, strip_cr, to_int
 
 # A key of word characters, white space, then a double-quoted value (possibly
@@ -31,15 +32,16 @@ def is_feature_line(value="value"):
     return (v != "") & ~v.startswith("#")
 
 
-def attribute_map(text) -> "F.Column":
-    """``map<string,string>`` of the quoted ``key "value"`` pairs; the last repeat of a key wins."""
+def attribute_keys(text) -> "F.Column":
+    """Keys of the quoted ``key "value"`` pairs, in order."""
     text = F.col(text) if isinstance(text, str) else text
-    keys = F.reverse(F.regexp_extract_all(text, F.lit(ATTRIBUTE_PAIR), 1))
-    vals = F.reverse(F.regexp_extract_all(text, F.lit(ATTRIBUTE_PAIR), 2))
-    uniq = F.array_distinct(keys)
-    # In the reversed arrays the first position of a key is its last occurrence.
-    picked = F.transform(uniq, lambda k: F.element_at(vals, F.array_position(keys, k).cast("int")))
-    return F.map_from_arrays(uniq, picked)
+    return F.regexp_extract_all(text, F.lit(ATTRIBUTE_PAIR), 1)
+
+
+def attribute_values(text) -> "F.Column":
+    """Values of the quoted ``key "value"`` pairs, in order."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract_all(text, F.lit(ATTRIBUTE_PAIR), 2)
 
 
 def split_features(lines: DataFrame) -> DataFrame:
@@ -61,8 +63,9 @@ def features(lines: DataFrame, keep_text: bool = False) -> DataFrame:
         F.get(f, 0).alias("SEQNAME"), F.get(f, 1).alias("FEATURE"), F.get(f, 2).alias("REGION"),
         digits_int(F.get(f, 3)).alias("START"), digits_int(F.get(f, 4)).alias("END"),
         F.get(f, 5).alias("SCORE"), F.get(f, 6).alias("STRAND"), F.get(f, 7).alias("FRAME"),
-        attribute_map(F.get(f, 8)).alias("ATTRIBUTES"),
-    ).withColumn("exon_number", to_int(F.col("ATTRIBUTES")["exon_number"]))
+        attribute_keys(F.get(f, 8)).alias("_ak"), attribute_values(F.get(f, 8)).alias("_av"),
+    ).withColumn("ATTRIBUTES", last_wins_map("_ak", "_av")).drop("_ak", "_av") \
+        .withColumn("exon_number", to_int(F.try_element_at("ATTRIBUTES", F.lit("exon_number"))))
     cols = ["source_file", "line_no"] + FEATURE_COLUMNS
     if keep_text:
         cols += ["value", "n_fields"]

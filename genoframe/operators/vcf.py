@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.kv import kv_entries, kv_has, kv_last, zip_entries
+from ..functions.kv import has_key, kv_keys, kv_values, last_wins_map, lookup, padded_values
 from ..functions.text import (digits_long, null_if_dot, null_if_empty, split_literal,
                               strip_cr, to_double, to_int)
 from .joins import broadcast_if_small
@@ -136,9 +136,30 @@ def fld(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def with_info(records: DataFrame) -> DataFrame:
-    """Add ``info_kv``: the INFO field as key/value entries."""
-    return records.withColumn("info_kv", kv_entries(fld(7)))
+def parsed_records(inputs: DataFrame) -> DataFrame:
+    """Record lines with their parts decoded once, in separate projections.
+
+    ``fields`` (tab split), ``info`` (INFO map, last repeat wins), ``g0``/``g1``
+    (FORMAT key -> value of the normal and tumor columns), ``ann`` (each ANN
+    entry split on '|') and ``lof`` (each LOF entry split on '|').  Later
+    expressions only index these, and columns a query does not use are pruned
+    by the optimizer.
+    """
+    recs = record_lines(inputs)
+    fmt = split_literal(fld(8), ":")
+    recs = recs.select(
+        "*", kv_keys(fld(7)).alias("_ik"), kv_values(fld(7)).alias("_iv"),
+        fmt.alias("_fk"), padded_values(fmt, split_literal(fld(9), ":")).alias("_g0"),
+        padded_values(fmt, split_literal(fld(10), ":")).alias("_g1"))
+    recs = recs.select(
+        "source_file", "line_no", "landed_at", "value", "fields",
+        last_wins_map("_ik", "_iv").alias("info"),
+        last_wins_map("_fk", "_g0").alias("g0"), last_wins_map("_fk", "_g1").alias("g1"))
+    ann = split_literal(lookup("info", "ANN"), ",")
+    lof = split_literal(F.translate(lookup("info", "LOF"), "()", ""), ",")
+    return recs.select(
+        "*", F.transform(ann, lambda e: split_literal(e, "|")).alias("ann"),
+        F.transform(lof, lambda e: split_literal(e, "|")).alias("lof"))
 
 
 def site_columns() -> list[Column]:
@@ -160,7 +181,8 @@ def _dot_null(c: Column) -> Column:
 
 
 def info_value(key: str) -> Column:
-    return kv_last("info_kv", key)
+    """The last value of INFO key ``key`` (NULL when absent or a flag)."""
+    return lookup("info", key)
 
 
 def callers_count() -> Column:
@@ -168,98 +190,100 @@ def callers_count() -> Column:
 
 
 def info_columns() -> list[Column]:
-    """Typed caller, known-variant and RNA values (needs ``info_kv``)."""
+    """Typed caller, known-variant and RNA values."""
     cols = [callers_count()]
-    cols += [kv_has("info_kv", key).alias(name) for name, key in INFO_FLAGS.items()]
+    cols += [has_key("info", key).alias(name) for name, key in INFO_FLAGS.items()]
     cols += [to_int(info_value("RNA_REF_COUNT")).alias("rna_ref_count"),
              to_int(info_value("RNA_ALT_COUNT")).alias("rna_alt_count"),
              to_double(info_value("RNA_ALT_FREQ")).alias("rna_alt_freq")]
     return cols
 
 
-def genotype_entries(sample_index: int) -> Column:
-    """FORMAT keys paired with one sample column's values (missing values NULL)."""
-    keys = split_literal(fld(8), ":")
-    vals = split_literal(fld(9 + sample_index), ":")
-    return F.when(fld(8).isNotNull(),
-                  zip_entries(keys, F.coalesce(vals, F.array().cast("array<string>"))))
+def genotype_value(sample_index: int, key: str) -> Column:
+    """Value of FORMAT key ``key`` in sample column ``sample_index`` (0 normal, 1 tumor)."""
+    return lookup(f"g{sample_index}", key)
 
 
 def genotype_struct(sample_index: int) -> Column:
     """gt, ad_ref, ad_alt, ar, dp of one sample column (key order of FORMAT is irrelevant)."""
-    e = genotype_entries(sample_index)
-    ad = split_literal(kv_last(e, "AD"), ",")
+    ad = split_literal(genotype_value(sample_index, "AD"), ",")
     return F.struct(
-        null_if_dot(kv_last(e, "GT")).alias("gt"),
+        null_if_dot(genotype_value(sample_index, "GT")).alias("gt"),
         to_int(F.get(ad, 0)).alias("ad_ref"), to_int(F.get(ad, 1)).alias("ad_alt"),
-        to_double(kv_last(e, "AR")).alias("ar"), to_int(kv_last(e, "DP")).alias("dp"))
-
+        to_double(genotype_value(sample_index, "AR")).alias("ar"),
+        to_int(genotype_value(sample_index, "DP")).alias("dp"))
 
-def ann_struct(entry: Column) -> Column:
-    """The 19 typed annotation fields of one '|'-separated ANN entry (empty parts are NULL)."""
-    parts = split_literal(entry, "|")
 
+def ann_struct(parts: Column, fields: list[str] | None = None) -> Column:
+    """Typed annotation fields of one ANN entry given as its '|' parts (empty parts are NULL)."""
     def p(i):
         return null_if_empty(F.get(parts, i))
 
     def half(i, j):
         return to_int(F.get(split_literal(p(i), "/"), j))
 
-    return F.struct(
-        p(0).alias("allele"), p(1).alias("effect"), p(2).alias("impact"), p(3).alias("gene"),
-        p(4).alias("gene_id"), p(5).alias("feature_type"), p(6).alias("feature_id"),
-        p(7).alias("biotype"), half(8, 0).alias("rank"), p(9).alias("hgvs_c"),
-        p(10).alias("hgvs_p"), half(11, 0).alias("cdna_pos"), half(11, 1).alias("cdna_len"),
-        half(12, 0).alias("cds_pos"), half(12, 1).alias("cds_len"), half(13, 0).alias("aa_pos"),
-        half(13, 1).alias("aa_len"), to_int(p(14)).alias("distance"), p(15).alias("errors"))
+    exprs = {
+        "allele": lambda: p(0), "effect": lambda: p(1), "impact": lambda: p(2),
+        "gene": lambda: p(3), "gene_id": lambda: p(4), "feature_type": lambda: p(5),
+        "feature_id": lambda: p(6), "biotype": lambda: p(7), "rank": lambda: half(8, 0),
+        "hgvs_c": lambda: p(9), "hgvs_p": lambda: p(10), "cdna_pos": lambda: half(11, 0),
+        "cdna_len": lambda: half(11, 1), "cds_pos": lambda: half(12, 0),
+        "cds_len": lambda: half(12, 1), "aa_pos": lambda: half(13, 0),
+        "aa_len": lambda: half(13, 1), "distance": lambda: to_int(p(14)), "errors": lambda: p(15),
+    }
+    return F.struct(*[exprs[f]().alias(f) for f in (fields or ANN_FIELDS)])
 
 
 def ann_entries() -> Column:
-    """The raw ANN entries of a record (NULL when it has no ANN)."""
-    return split_literal(info_value("ANN"), ",")
+    """The record's ANN entries, each as its '|' parts (NULL when it has no ANN)."""
+    return F.col("ann")
 
 
 def ann_array(fields: list[str] | None = None) -> Column:
     """``array<struct>`` of typed annotations, optionally narrowed to ``fields``."""
-    def one(e):
-        s = ann_struct(e)
-        if fields is None:
-            return s
-        return F.struct(*[s[f].alias(f) for f in fields])
-    return F.transform(ann_entries(), one)
+    return F.transform(ann_entries(), lambda e: ann_struct(e, fields))
+
+
+def first_ann(fields: list[str] | None = None) -> Column:
+    """Typed fields of the first annotation (NULLs when the record has none)."""
+    return ann_struct(F.get(ann_entries(), 0), fields)
+
+
+def lof_struct(parts: Column) -> Column:
+    return F.struct(null_if_empty(F.get(parts, 0)).alias("lof_gene"),
+                    null_if_empty(F.get(parts, 1)).alias("lof_gene_id"),
+                    to_int(F.get(parts, 2)).alias("num_transcripts"),
+                    to_double(F.get(parts, 3)).alias("fraction"))
 
 
 def lof_array() -> Column:
     """``array<struct<lof_gene, lof_gene_id, num_transcripts, fraction>>`` from the LOF value."""
-    lof = F.translate(info_value("LOF"), "()", "")
+    return F.transform(F.col("lof"), lof_struct)
+
 
-    def one(e):
-        parts = split_literal(e, "|")
-        return F.struct(null_if_empty(F.get(parts, 0)).alias("lof_gene"),
-                        null_if_empty(F.get(parts, 1)).alias("lof_gene_id"),
-                        to_int(F.get(parts, 2)).alias("num_transcripts"),
-                        to_double(F.get(parts, 3)).alias("fraction"))
-    return F.transform(split_literal(lof, ","), one)
+def damage_column(key: str) -> Column:
+    """One dbNSFP list as a typed array named ``dbnsfp_<key in lower case>``.
+
+    Split on ',' in order; '.' (and, for numbers, any non-number) is a NULL element.
+    """
+    pieces = split_literal(info_value("dbNSFP_" + key), ",")
+    if key in TEXT_DAMAGE_KEYS:
+        arr = F.transform(pieces, lambda x: _dot_null(x))
+    else:
+        arr = F.transform(pieces, lambda x: to_double(x))
+    return arr.alias("dbnsfp_" + key.lower())
 
 
 def damage_columns() -> list[Column]:
-    """The 21 dbNSFP lists as typed arrays, split on ',' ('.' elements are NULL)."""
-    cols = []
-    for key in DAMAGE_KEYS:
-        pieces = split_literal(info_value("dbNSFP_" + key), ",")
-        if key in TEXT_DAMAGE_KEYS:
-            arr = F.transform(pieces, lambda x: _dot_null(x))
-        else:
-            arr = F.transform(pieces, lambda x: to_double(x))
-        cols.append(arr.alias("dbnsfp_" + key.lower()))
-    return cols
+    """The 21 dbNSFP lists as typed arrays."""
+    return [damage_column(k) for k in DAMAGE_KEYS]
 
 
 def parse_records(inputs: DataFrame, *columns: Column) -> DataFrame:
     """Record rows with ``source_file, line_no`` plus ``columns``, each line once.
 
-    ``columns`` may use ``fields`` and ``info_kv``.  De-duplication runs after
-    the projection, so repeated lines cost only the selected columns.
+    ``columns`` may use the decoded parts of :func:`parsed_records`.
+    De-duplication runs after the projection, so repeated lines cost only the
+    selected columns.
     """
-    recs = with_info(record_lines(inputs))
-    return recs.select("source_file", "line_no", *columns).distinct()
+    return parsed_records(inputs).select("source_file", "line_no", *columns).distinct()

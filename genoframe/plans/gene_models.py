@@ -163,3 +163,48 @@ def exon_length_report(spark: SparkSession, data_dir: str, preview_rows: int = 2
     if show:
         gtf.preview(short, preview_rows).show(preview_rows, truncate=False)
     return gtf.length_summary(short)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what some
+# of the queries above return, used by the test suite as an independent check.
+_FEATURES_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
+  FROM gtf_lines),
+f AS (
+  SELECT source_file, line_no, string_split(v, chr(9)) AS p
+  FROM l WHERE v <> '' AND NOT starts_with(v, '#')),
+t AS (
+  SELECT source_file, line_no, p[2] AS FEATURE, p[3] AS REGION,
+         CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS "START",
+         CASE WHEN regexp_full_match(p[5], '[0-9]+') THEN TRY_CAST(p[5] AS INTEGER) END AS "END"
+  FROM f)
+"""
+
+FEATURE_LENGTHS_SQL = _FEATURES_SQL + r"""
+SELECT source_file, line_no, FEATURE, REGION, "START", "END", "END" - "START" AS LENGTH FROM t
+"""
+
+_SHORT_SQL = _FEATURES_SQL + r""",
+s AS (SELECT source_file, line_no, REGION, "END" - "START" AS LENGTH FROM t
+      WHERE FEATURE = 'protein_coding' AND "END" - "START" < 400)
+"""
+
+LENGTH_SUMMARY_SQL = _SHORT_SQL + r"""
+SELECT CAST(count(LENGTH) AS BIGINT) AS n, avg(LENGTH) AS mean_length,
+       stddev_samp(LENGTH) AS stddev_length, min(LENGTH) AS min_length, max(LENGTH) AS max_length
+FROM s
+"""
+
+EXON_LENGTH_SUMMARY_SQL = _SHORT_SQL + r"""
+SELECT CAST(count(LENGTH) AS BIGINT) AS n, avg(LENGTH) AS mean_length,
+       stddev_samp(LENGTH) AS stddev_length, min(LENGTH) AS min_length, max(LENGTH) AS max_length
+FROM s WHERE REGION = 'exon'
+"""
+
+LENGTH_MEDIAN_MODE_SQL = _SHORT_SQL + r"""
+SELECT CAST(quantile_cont(LENGTH, 0.5) AS DOUBLE) AS median_length,
+       (SELECT LENGTH FROM s GROUP BY LENGTH ORDER BY count(*) DESC, LENGTH LIMIT 1) AS mode_length
+FROM s
+"""

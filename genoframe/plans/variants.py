@@ -127,8 +127,8 @@ def effect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_effect_columns():
-    first = vcf.ann_struct(F.get(vcf.ann_entries(), 0))
-    first_lof = F.get(vcf.lof_array(), 0)
+    first = vcf.first_ann(["effect", "impact", "gene", "gene_id"])
+    first_lof = vcf.lof_struct(F.get(F.col("lof"), 0))
     return [first["effect"].alias("effect"), first["impact"].alias("impact"),
             first["gene"].alias("gene"), first["gene_id"].alias("gene_id"),
             first_lof["lof_gene_id"].alias("lof_gene_id")]
@@ -214,3 +214,68 @@ def late_deliveries(spark: SparkSession, data_dir: str, max_lag_days: int = 30)
     return (listing.join(dated, "source_file")
             .select("source_file", "file_date", "landed_at", lag.cast("int").alias("lag_days"))
             .filter(F.col("lag_days") > max_lag_days))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for some of the
+# queries above, used by the test suite as an independent check.
+_INPUTS_SQL = r"""
+WITH i AS (
+  SELECT DISTINCT source_file, line_no, landed_at,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
+  FROM vcf_lines
+  WHERE starts_with(source_file, 'vcf/') AND suffix(source_file, '.vcf')
+    AND strpos(substr(source_file, 5), '/') = 0)
+"""
+
+VCF_FILE_LISTING_SQL = _INPUTS_SQL + r"""
+SELECT source_file, CAST(count(DISTINCT line_no) AS BIGINT) AS n_lines, min(landed_at) AS landed_at
+FROM i GROUP BY source_file
+"""
+
+VCF_SAMPLE_IDS_SQL = _INPUTS_SQL + r""",
+h AS (
+  SELECT source_file, line_no, string_split(v, ' ') AS toks FROM i
+  WHERE starts_with(v, '#') AND strpos(v, 'SnpEffCmd=') > 0),
+s AS (
+  SELECT source_file, line_no,
+         CASE WHEN len(toks) >= 2 AND len(string_split(toks[len(toks) - 1], '-')) >= 2
+              THEN array_to_string(string_split(string_split(toks[len(toks) - 1], '-')[2], '_')[1:4], '_')
+         END AS sid
+  FROM h),
+a AS (
+  SELECT source_file, arg_min(sid, line_no) AS sample_id_first, arg_max(sid, line_no) AS sample_id_last,
+         count(*) AS n_id_lines
+  FROM s GROUP BY source_file)
+SELECT f.source_file, a.sample_id_first, a.sample_id_last,
+       CAST(coalesce(a.n_id_lines, 0) AS BIGINT) AS n_id_lines
+FROM (SELECT DISTINCT source_file FROM i) f LEFT JOIN a USING (source_file)
+"""
+
+CALLER_CONSENSUS_SQL = _INPUTS_SQL + r""",
+h AS (
+  SELECT source_file, line_no, string_split(v, ' ') AS toks FROM i
+  WHERE starts_with(v, '#') AND strpos(v, 'SnpEffCmd=') > 0),
+ids AS (
+  SELECT source_file,
+         arg_min(CASE WHEN len(toks) >= 2 AND len(string_split(toks[len(toks) - 1], '-')) >= 2
+              THEN array_to_string(string_split(string_split(toks[len(toks) - 1], '-')[2], '_')[1:4], '_')
+         END, line_no) AS sample_id
+  FROM h GROUP BY source_file),
+r AS (
+  SELECT source_file, line_no, string_split(v, chr(9)) AS p FROM i
+  WHERE v <> '' AND NOT starts_with(v, '#')),
+kv AS (
+  SELECT source_file, line_no, p,
+         list_filter(string_split(p[8], ';'), lambda x: starts_with(x, 'CALLERS_COUNT=')) AS cc
+  FROM r),
+t AS (
+  SELECT source_file, line_no, p[1] AS chrom,
+         CASE WHEN regexp_full_match(p[2], '[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS pos,
+         nullif(p[4], '.') AS ref, nullif(p[5], '.') AS alt,
+         CASE WHEN regexp_full_match(substr(cc[len(cc)], 15), '[+-]?[0-9]+')
+              THEN TRY_CAST(substr(cc[len(cc)], 15) AS INTEGER) END AS callers_count
+  FROM kv)
+SELECT t.source_file, t.line_no, ids.sample_id, chrom, pos, ref, alt, callers_count
+FROM t LEFT JOIN ids USING (source_file)
+WHERE callers_count >= 2
+"""
