@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cohort, vcf
+from ..operators.joins import materialize
 from .variants import (consensus_df, effect_rows_df, first_effect_columns, records,
                        samples, site, vcf_inputs)
 
@@ -311,3 +312,12 @@ SELECT chrom, CAST(count(*) AS BIGINT) AS n_records,
 FROM t LEFT JOIN ids USING (source_file)
 GROUP BY chrom
 """
+
+
+def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+    """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""
+    from ..operators.graph import connected_components, shared_sample_links
+    pairs = sample_gene_pairs_df(spark, data_dir).filter(F.col("gene") != "").select("sample_id", "gene")
+    pairs = materialize(pairs)
+    edges = shared_sample_links(pairs, min_shared)
+    return connected_components(pairs.select("gene"), edges)
