@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort, vcf
 from ..operators.joins import materialize
-from .variants import (consensus_df, effect_rows_df, first_effect_columns, records,
+from .variants import (RECORD_VIEW_SQL, consensus_df, effect_rows_df, first_effect_columns, records,
                        samples, site, vcf_inputs)
 
 CONSENSUS = 2
@@ -281,36 +281,37 @@ def approx_cohort_distinct_sites(spark: SparkSession, data_dir: str, rsd: float
 
 
 
-# Reference SQL (DuckDB) for the chromosome counts, used by the test suite.
-CHROMOSOME_VARIANT_COUNTS_SQL = r"""
-WITH i AS (
-  SELECT DISTINCT source_file, line_no,
-         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
-  FROM vcf_lines
-  WHERE starts_with(source_file, 'vcf/') AND suffix(source_file, '.vcf')
-    AND strpos(substr(source_file, 5), '/') = 0),
-h AS (
-  SELECT source_file, line_no, string_split(v, ' ') AS toks FROM i
-  WHERE starts_with(v, '#') AND strpos(v, 'SnpEffCmd=') > 0),
-ids AS (
-  SELECT source_file,
-         arg_min(CASE WHEN len(toks) >= 2 AND len(string_split(toks[len(toks) - 1], '-')) >= 2
-              THEN array_to_string(string_split(string_split(toks[len(toks) - 1], '-')[2], '_')[1:4], '_')
-         END, line_no) AS sample_id
-  FROM h GROUP BY source_file),
-r AS (
-  SELECT source_file, line_no, string_split(v, chr(9)) AS p FROM i
-  WHERE v <> '' AND NOT starts_with(v, '#')),
-t AS (
-  SELECT source_file, p[1] AS chrom,
-         list_filter(string_split(p[8], ';'), lambda x: starts_with(x, 'CALLERS_COUNT=')) AS cc
-  FROM r)
+# Reference SQL (DuckDB, tables registered as views by name) for some of the
+# queries above, used by the test suite as an independent check.
+CHROMOSOME_VARIANT_COUNTS_SQL = RECORD_VIEW_SQL + r"""
 SELECT chrom, CAST(count(*) AS BIGINT) AS n_records,
-       CAST(count(*) FILTER (WHERE CASE WHEN regexp_full_match(substr(cc[len(cc)], 15), '[+-]?[0-9]+')
-              THEN TRY_CAST(substr(cc[len(cc)], 15) AS INTEGER) END >= 2) AS BIGINT) AS n_consensus,
-       CAST(count(DISTINCT ids.sample_id) AS BIGINT) AS n_samples
-FROM t LEFT JOIN ids USING (source_file)
-GROUP BY chrom
+       CAST(count(*) FILTER (WHERE callers_count >= 2) AS BIGINT) AS n_consensus,
+       CAST(count(DISTINCT sample_id) AS BIGINT) AS n_samples
+FROM t GROUP BY chrom
+"""
+
+TOP_MUTATED_GENES_SQL = RECORD_VIEW_SQL + r""",
+g AS (
+  SELECT gene, CAST(count(*) AS BIGINT) AS n_variants, CAST(count(DISTINCT sample_id) AS BIGINT) AS n_samples
+  FROM t WHERE callers_count >= 2 AND gene IS NOT NULL GROUP BY gene)
+SELECT CAST(row_number() OVER (ORDER BY n_variants DESC, gene) AS INTEGER) AS rank, gene, n_variants, n_samples
+FROM g ORDER BY n_variants DESC, gene LIMIT 25
+"""
+
+RECURRENT_SITES_SQL = RECORD_VIEW_SQL + r"""
+SELECT chrom, pos, ref, alt, CAST(count(DISTINCT sample_id) AS BIGINT) AS n_samples,
+       CAST(count(*) AS BIGINT) AS n_records
+FROM t WHERE callers_count >= 2 AND pos IS NOT NULL
+GROUP BY chrom, pos, ref, alt HAVING count(DISTINCT sample_id) >= 3
+"""
+
+SAMPLE_MUTATION_BURDEN_SQL = RECORD_VIEW_SQL + r""",
+b AS (
+  SELECT *, coalesce(len(list_filter(ann, lambda a: string_split(a, '|')[3] = 'HIGH')) > 0, false) AS high FROM t)
+SELECT sample_id, CAST(count(DISTINCT source_file) AS BIGINT) AS n_files, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(count(*) FILTER (WHERE callers_count >= 2) AS BIGINT) AS n_consensus,
+       CAST(count(*) FILTER (WHERE callers_count >= 2 AND high) AS BIGINT) AS n_high
+FROM b GROUP BY sample_id
 """
 
 

@@ -208,3 +208,43 @@ SELECT CAST(quantile_cont(LENGTH, 0.5) AS DOUBLE) AS median_length,
        (SELECT LENGTH FROM s GROUP BY LENGTH ORDER BY count(*) DESC, LENGTH LIMIT 1) AS mode_length
 FROM s
 """
+
+# Feature rows with the attribute keys ``ak`` and values ``av`` of each row.
+_FEATURE_ATTRS_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
+  FROM gtf_lines),
+f AS (
+  SELECT source_file, line_no, string_split(v, chr(9)) AS p
+  FROM l WHERE v <> '' AND NOT starts_with(v, '#')),
+a AS (
+  SELECT source_file, line_no, p[1] AS SEQNAME, p[3] AS REGION,
+         CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS "START",
+         CASE WHEN regexp_full_match(p[5], '[0-9]+') THEN TRY_CAST(p[5] AS INTEGER) END AS "END",
+         regexp_extract_all(p[9], '([A-Za-z0-9_]+)\s+"([^"]*)"', 1) AS ak,
+         regexp_extract_all(p[9], '([A-Za-z0-9_]+)\s+"([^"]*)"', 2) AS av
+  FROM f),
+g AS (
+  SELECT *,
+         av[len(ak) + 1 - list_position(list_reverse(ak), 'gene_id')] AS gene_id,
+         av[len(ak) + 1 - list_position(list_reverse(ak), 'gene_name')] AS gene_name,
+         av[len(ak) + 1 - list_position(list_reverse(ak), 'transcript_id')] AS transcript_id
+  FROM a)
+"""
+
+GENE_SPANS_SQL = _FEATURE_ATTRS_SQL + r"""
+SELECT source_file, gene_id, arg_min_null(SEQNAME, line_no) AS seqname,
+       arg_min_null(gene_name, line_no) AS gene_name, min("START") AS gene_start, max("END") AS gene_end,
+       CAST(count(DISTINCT transcript_id) AS BIGINT) AS n_transcripts,
+       CAST(count(*) FILTER (WHERE REGION = 'exon') AS BIGINT) AS n_exons
+FROM g WHERE gene_id IS NOT NULL GROUP BY source_file, gene_id
+"""
+
+TRANSCRIPT_EXON_COUNTS_SQL = _FEATURE_ATTRS_SQL + r"""
+SELECT source_file, transcript_id, arg_min_null(gene_id, line_no) AS gene_id,
+       CAST(count(*) AS BIGINT) AS n_exons,
+       CAST(coalesce(sum(CASE WHEN "START" <= "END" THEN CAST("END" AS BIGINT) - "START" + 1 END), 0) AS BIGINT)
+         AS exon_bases
+FROM g WHERE REGION = 'exon' AND transcript_id IS NOT NULL GROUP BY source_file, transcript_id
+"""

@@ -227,12 +227,7 @@ WITH i AS (
     AND strpos(substr(source_file, 5), '/') = 0)
 """
 
-VCF_FILE_LISTING_SQL = _INPUTS_SQL + r"""
-SELECT source_file, CAST(count(DISTINCT line_no) AS BIGINT) AS n_lines, min(landed_at) AS landed_at
-FROM i GROUP BY source_file
-"""
-
-VCF_SAMPLE_IDS_SQL = _INPUTS_SQL + r""",
+_SAMPLE_ID_SQL = r"""
 h AS (
   SELECT source_file, line_no, string_split(v, ' ') AS toks FROM i
   WHERE starts_with(v, '#') AND strpos(v, 'SnpEffCmd=') > 0),
@@ -243,39 +238,95 @@ s AS (
          END AS sid
   FROM h),
 a AS (
-  SELECT source_file, arg_min(sid, line_no) AS sample_id_first, arg_max(sid, line_no) AS sample_id_last,
-         count(*) AS n_id_lines
+  SELECT source_file, arg_min_null(sid, line_no) AS sample_id_first,
+         arg_max_null(sid, line_no) AS sample_id_last, count(*) AS n_id_lines
   FROM s GROUP BY source_file)
+"""
+
+VCF_FILE_LISTING_SQL = _INPUTS_SQL + r"""
+SELECT source_file, CAST(count(DISTINCT line_no) AS BIGINT) AS n_lines, min(landed_at) AS landed_at
+FROM i GROUP BY source_file
+"""
+
+VCF_SAMPLE_IDS_SQL = _INPUTS_SQL + "," + _SAMPLE_ID_SQL + r"""
 SELECT f.source_file, a.sample_id_first, a.sample_id_last,
        CAST(coalesce(a.n_id_lines, 0) AS BIGINT) AS n_id_lines
 FROM (SELECT DISTINCT source_file FROM i) f LEFT JOIN a USING (source_file)
 """
 
-CALLER_CONSENSUS_SQL = _INPUTS_SQL + r""",
-h AS (
-  SELECT source_file, line_no, string_split(v, ' ') AS toks FROM i
-  WHERE starts_with(v, '#') AND strpos(v, 'SnpEffCmd=') > 0),
+# Records with the file's sample ids: ``k`` has the tab fields ``p`` and the
+# INFO entries ``kv`` of each record line.
+_RECORDS_SQL = _INPUTS_SQL + "," + _SAMPLE_ID_SQL + r""",
 ids AS (
-  SELECT source_file,
-         arg_min(CASE WHEN len(toks) >= 2 AND len(string_split(toks[len(toks) - 1], '-')) >= 2
-              THEN array_to_string(string_split(string_split(toks[len(toks) - 1], '-')[2], '_')[1:4], '_')
-         END, line_no) AS sample_id
-  FROM h GROUP BY source_file),
+  SELECT f.source_file, a.sample_id_first AS sample_id, a.sample_id_last
+  FROM (SELECT DISTINCT source_file FROM i) f LEFT JOIN a USING (source_file)),
 r AS (
   SELECT source_file, line_no, string_split(v, chr(9)) AS p FROM i
   WHERE v <> '' AND NOT starts_with(v, '#')),
-kv AS (
-  SELECT source_file, line_no, p,
-         list_filter(string_split(p[8], ';'), lambda x: starts_with(x, 'CALLERS_COUNT=')) AS cc
-  FROM r),
+k AS (
+  SELECT r.*, ids.sample_id, ids.sample_id_last, string_split(p[8], ';') AS kv
+  FROM r LEFT JOIN ids USING (source_file))
+"""
+
+
+def _info_sql(key: str) -> str:
+    """DuckDB expression: last value of INFO key ``key`` in ``kv`` (NULL when absent or a flag)."""
+    hits = f"list_filter(kv, lambda x: split_part(x, '=', 1) = '{key}')"
+    last = f"{hits}[-1]"
+    return f"(CASE WHEN len({hits}) > 0 AND strpos({last}, '=') > 0 THEN substr({last}, strpos({last}, '=') + 1) END)"
+
+
+def _flag_sql(key: str) -> str:
+    return f"coalesce(len(list_filter(kv, lambda x: split_part(x, '=', 1) = '{key}')) > 0, false)"
+
+
+def _int_sql(x: str, pattern: str = "[+-]?[0-9]+", kind: str = "INTEGER") -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS {kind}) END)"
+
+
+def _double_sql(x: str) -> str:
+    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS DOUBLE) END)"
+
+
+_CALLERS_SQL = _int_sql(_info_sql("CALLERS_COUNT"))
+_POS_SQL = _int_sql("p[2]", "[0-9]+", "BIGINT")
+_FIRST_ANN_SQL = f"string_split(string_split({_info_sql('ANN')}, ',')[1], '|')"
+_FIRST_LOF_SQL = (f"string_split(string_split(replace(replace({_info_sql('LOF')}, '(', ''), ')', ''), ',')[1], '|')")
+
+# Typed record view used by several reference queries.
+RECORD_VIEW_SQL = _RECORDS_SQL + f""",
 t AS (
-  SELECT source_file, line_no, p[1] AS chrom,
-         CASE WHEN regexp_full_match(p[2], '[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS pos,
-         nullif(p[4], '.') AS ref, nullif(p[5], '.') AS alt,
-         CASE WHEN regexp_full_match(substr(cc[len(cc)], 15), '[+-]?[0-9]+')
-              THEN TRY_CAST(substr(cc[len(cc)], 15) AS INTEGER) END AS callers_count
-  FROM kv)
-SELECT t.source_file, t.line_no, ids.sample_id, chrom, pos, ref, alt, callers_count
-FROM t LEFT JOIN ids USING (source_file)
-WHERE callers_count >= 2
+  SELECT source_file, line_no, sample_id, sample_id_last, p[1] AS chrom, {_POS_SQL} AS pos,
+         nullif(p[3], '.') AS id, nullif(p[4], '.') AS ref, nullif(p[5], '.') AS alt,
+         nullif(p[8], '.') AS info, CAST(len(p) AS INTEGER) AS n_fields,
+         {_CALLERS_SQL} AS callers_count, kv,
+         nullif({_FIRST_ANN_SQL}[2], '') AS effect, nullif({_FIRST_ANN_SQL}[3], '') AS impact,
+         nullif({_FIRST_ANN_SQL}[4], '') AS gene, nullif({_FIRST_ANN_SQL}[5], '') AS gene_id,
+         nullif({_FIRST_LOF_SQL}[2], '') AS lof_gene_id,
+         string_split({_info_sql('ANN')}, ',') AS ann
+  FROM k)
+"""
+
+VCF_RECORDS_SQL = RECORD_VIEW_SQL + r"""
+SELECT source_file, line_no, sample_id, chrom, pos, id, ref, alt, info, n_fields FROM t
+"""
+
+VCF_INFO_SQL = _RECORDS_SQL + f"""
+SELECT source_file, line_no, {_CALLERS_SQL} AS callers_count,
+       {_flag_sql('SEURAT')} AS seurat, {_flag_sql('MUTECT')} AS mutect, {_flag_sql('STRELKA')} AS strelka,
+       {_flag_sql('1000G')} AS in_1000g, {_flag_sql('COSMIC_C')} AS cosmic_c,
+       {_flag_sql('COSMIC_NC')} AS cosmic_nc, {_flag_sql('DB')} AS db, {_flag_sql('NHLBI')} AS nhlbi,
+       {_int_sql(_info_sql('RNA_REF_COUNT'))} AS rna_ref_count,
+       {_int_sql(_info_sql('RNA_ALT_COUNT'))} AS rna_alt_count,
+       {_double_sql(_info_sql('RNA_ALT_FREQ'))} AS rna_alt_freq
+FROM k
+"""
+
+FIRST_EFFECT_SQL = RECORD_VIEW_SQL + r"""
+SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, effect, impact, gene, gene_id, lof_gene_id FROM t
+"""
+
+CALLER_CONSENSUS_SQL = RECORD_VIEW_SQL + r"""
+SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, callers_count FROM t WHERE callers_count >= 2
 """
