@@ -11,11 +11,10 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from genoframe.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from genoframe.session import build_session
     ckpt = tempfile.mkdtemp(prefix="genoframe-test-ckpt-")
     session = build_session("local[4]", "genoframe-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": ckpt})
