@@ -16,9 +16,22 @@ from ..operators.joins import broadcast_if_small
 LINE_COLUMNS = ("source_file", "line_no", "landed_at", "value")
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored line table (Parquet)."""
-    return spark.read.parquet(path)
+def read_line_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a stored line table (Parquet).
+
+    Parsing a line costs far more than reading it, and a table stored as one
+    row group is scanned by a single task, which would then parse every line
+    while the other cores idle.  With ``spread``, a scan with fewer splits than
+    the session's default parallelism is dealt round-robin over that many
+    partitions.  A large table already has more splits than cores and is left
+    as scanned, so this never adds a shuffle at scale.
+    """
+    lines = spark.read.parquet(path)
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < target:
+            lines = lines.repartition(target)
+    return lines
 
 
 def table_path(data_dir: str, name: str) -> str:
