@@ -34,8 +34,14 @@ def typed_effect_rows(inputs: DataFrame) -> DataFrame:
 
 
 def write_variant_table(rows: DataFrame, target: str, mode: str = "append") -> None:
-    """Store typed effect rows partitioned by sample."""
-    rows.write.mode(mode).partitionBy("sample_id").parquet(target)
+    """Store typed effect rows partitioned by sample.
+
+    Rows are rebalanced by sample first, so each task writes the folders of
+    few samples (about one file per sample instead of one per task and
+    sample); adaptive execution splits a sample too large for one task and
+    merges small ones.
+    """
+    rows.hint("rebalance", "sample_id").write.mode(mode).partitionBy("sample_id").parquet(target)
 
 
 def read_variant_table(spark: SparkSession, target: str, schema) -> DataFrame:
