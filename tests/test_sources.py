@@ -49,3 +49,44 @@ def test_gene_record_json_round_trip(spark):
     snv = parsed["snvs"][0]
     assert len(snv) == 69 and snv["ANN[*]GENE"] == "G.1" and snv["GEN[1]AD[1]"] == "4"
     assert snv["LOF[*]GENEID"] == "." and snv["COSMIC_C"] == "false"
+
+
+def test_file_readers_match_line_tables(spark):
+    from pyspark.sql import functions as F
+    from genoframe.operators import extracts, gtf, vcf
+    from genoframe.sources.files import read_extract_files, read_gtf_files, read_vcf_files
+    folder = Path(tempfile.mkdtemp(prefix="genoframe-files-"))
+    # Made-up VCF, GTF and extract texts; one VCF has Windows line ends.
+    vcf_text = "\n".join([
+        '##SnpEffCmd="SnpEff x /d/N_1-S_0002_1_BM_T1.vcf "',
+        "\t".join(["1", "5", ".", "A", "C", ".", "PASS", "CALLERS_COUNT=3;ANN=C|missense_variant|MODERATE|G1|E1",
+                   "GT", "0/0", "0/1"]),
+        "\t".join(["2", "9", ".", "G", "T", ".", "PASS", "CALLERS_COUNT=1", "GT", "0/0", "0/1"]),
+    ]) + "\n"
+    (folder / "vcf").mkdir()
+    (folder / "vcf" / "a.vcf").write_text(vcf_text)
+    (folder / "vcf" / "b.vcf").write_bytes(vcf_text.replace("\n", "\r\n").encode())
+    (folder / "vcf" / "c.VCF").write_text(vcf_text)
+    (folder / "vcf" / "d.vcf.gz").write_text(vcf_text)
+    gtf_text = "#!genome-build x\n" + "\t".join(
+        ["1", "protein_coding", "exon", "11", "40", ".", "+", ".",
+         'gene_id "E1"; exon_number "2"; gene_name "G1";']) + "\n"
+    (folder / "g.gtf").write_text(gtf_text)
+    (folder / "x.csv").write_text("CHROM\tPOS\tANN[*].GENE\n1\t5\tG.1\n\n2\t9\tG2\n")
+
+    def record_rows(lines):
+        recs = vcf.parse_records(lines, *vcf.site_columns(), vcf.callers_count(), vcf.first_ann(["gene"])["gene"].alias("gene"))
+        return sorted((r["source_file"].rsplit("/", 1)[-1], *list(r)[1:]) for r in recs.collect())
+
+    from_files = record_rows(read_vcf_files(spark, str(folder / "vcf")))
+    from_table = record_rows(vcf.input_lines(lines_df(spark, {"vcf/a.vcf": vcf_text.rstrip("\n"),
+                                                              "vcf/b.vcf": vcf_text.rstrip("\n")})))
+    assert from_files == from_table and len(from_files) == 4
+
+    feats = gtf.features(read_gtf_files(spark, str(folder), "*.gtf")).collect()
+    assert [(f["REGION"], f["START"], f["END"], f["exon_number"]) for f in feats] == [("exon", 11, 40, 2)]
+
+    rows = extracts.extract_rows(read_extract_files(spark, str(folder), "*.csv"))
+    got = sorted(tuple(r["values"]) for r in rows.collect())
+    assert got == [("1", "5", "G.1"), ("2", "9", "G2")]
+    assert rows.select(F.col("names")).first()["names"] == ["CHROM", "POS", "ANN[*]GENE"]
