@@ -8,7 +8,7 @@ that need base counts add the 1 explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.kv import last_wins_map
@@ -50,18 +50,30 @@ def split_features(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", "value", F.split("value", "\t").alias("fields")))
 
 
-def features(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+def _coordinate(text: Column, name: str, strict: bool) -> Column:
+    """Integer coordinate; with ``strict`` a present but malformed value fails the job."""
+    value = digits_int(text)
+    if not strict:
+        return value
+    message = F.concat(F.lit(f"malformed {name} '"), text, F.lit("' in "), F.col("source_file"),
+                       F.lit(" line "), F.col("line_no").cast("string"))
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+
+
+def features(lines: DataFrame, keep_text: bool = False, strict: bool = False) -> DataFrame:
     """Parse GTF lines into feature rows.
 
     Comment (``#``) and blank lines are skipped; every other line is a row.
-    ``START``/``END`` are integers only when made of digits that fit (else NULL);
+    ``START``/``END`` are integers only when made of digits that fit (else NULL,
+    or with ``strict`` the job fails naming the file and line);
     ``ATTRIBUTES`` is the quoted-pair map and ``exon_number`` its integer value.
     """
     f = F.col("fields")
     out = split_features(lines).select(
         "source_file", "line_no", "value", F.size(f).alias("n_fields"),
         F.get(f, 0).alias("SEQNAME"), F.get(f, 1).alias("FEATURE"), F.get(f, 2).alias("REGION"),
-        digits_int(F.get(f, 3)).alias("START"), digits_int(F.get(f, 4)).alias("END"),
+        _coordinate(F.get(f, 3), "START", strict).alias("START"),
+        _coordinate(F.get(f, 4), "END", strict).alias("END"),
         F.get(f, 5).alias("SCORE"), F.get(f, 6).alias("STRAND"), F.get(f, 7).alias("FRAME"),
         attribute_keys(F.get(f, 8)).alias("_ak"), attribute_values(F.get(f, 8)).alias("_av"),
     ).withColumn("ATTRIBUTES", last_wins_map("_ak", "_av")).drop("_ak", "_av") \

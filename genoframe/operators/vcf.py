@@ -110,9 +110,18 @@ def sample_ids(inputs: DataFrame) -> DataFrame:
                     F.coalesce("n_id_lines", F.lit(0)).alias("n_id_lines")))
 
 
-def sample_dimension(inputs: DataFrame) -> DataFrame:
-    """The per-file sample table, materialised and broadcast when its size allows."""
-    return broadcast_if_small(sample_ids(inputs))
+def sample_dimension(inputs: DataFrame, strict: bool = False) -> DataFrame:
+    """The per-file sample table, materialised and broadcast when its size allows.
+
+    A file without a sample-id line keeps a NULL id; with ``strict`` building
+    the table fails instead, naming the first such file.
+    """
+    ids = sample_ids(inputs)
+    if strict:
+        message = F.concat(F.lit("no sample id line in "), F.col("source_file"))
+        ids = ids.withColumn("n_id_lines", F.when(F.col("n_id_lines") == 0, F.raise_error(message))
+                             .otherwise(F.col("n_id_lines")))
+    return broadcast_if_small(ids)
 
 
 def attach_sample(df: DataFrame, samples: DataFrame, pick: str = "first",

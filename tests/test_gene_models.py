@@ -86,3 +86,20 @@ def test_quarantine_reasons(spark):
     c = gtf.classify_lines(lines_df(spark, {"gtf/q.gtf": text})).orderBy("line_no").collect()
     assert [r["reason"] for r in c] == [None, None, "few_fields", "bad_coordinate", "reversed", None]
     assert [r["skipped"] for r in c] == [True, True, False, False, False, False]
+
+
+def test_strict_coordinates_fail_on_malformed_numbers(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    # Made-up GTF lines: the second has a non-numeric end.
+    text = "\n".join([
+        "\t".join(["1", "pc", "exon", "1", "10", ".", "+", ".", 'gene_id "E1";']),
+        "\t".join(["1", "pc", "exon", "5", "x9", ".", "+", ".", 'gene_id "E2";']),
+    ])
+    lines = lines_df(spark, {"a.gtf": text})
+    loose = gtf.features(lines).orderBy("line_no").collect()
+    assert [(r["START"], r["END"]) for r in loose] == [(1, 10), (5, None)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="malformed END 'x9' in a.gtf line 2"):
+        gtf.features(lines, strict=True).collect()
+    good = lines_df(spark, {"a.gtf": text.split("\n")[0]})
+    assert gtf.features(good, strict=True).count() == 1

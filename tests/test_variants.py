@@ -152,3 +152,18 @@ def test_ordering_helpers_match_brute_force(spark):
         ordered = [str(ln) for ln in sorted(ln for gg, ln in rows if gg == r["g"])]
         assert r["vs"] == ordered and r["j"] == ",".join(ordered) and r["f"] == ordered[0]
         assert r["n_rows"] == len(ordered)
+
+
+def test_strict_sample_dimension_fails_on_file_without_id(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    # Made-up VCF texts: b.vcf has no annotation-command line.
+    with_id = '##SnpEffCmd="SnpEff x /d/N_1-S_0003_1_BM_T1.vcf "\n1\t5\t.\tA\tC\t.\tPASS\tCALLERS_COUNT=2'
+    without = "##fileformat=VCFv4.1\n1\t6\t.\tA\tG\t.\tPASS\tCALLERS_COUNT=2"
+    inputs = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": with_id, "vcf/b.vcf": without}))
+    loose = {r["source_file"]: r["sample_id_first"] for r in vcf.sample_dimension(inputs).collect()}
+    assert loose == {"vcf/a.vcf": "S_0003_1_BM", "vcf/b.vcf": None}
+    with pytest.raises((PySparkException, Py4JJavaError), match="no sample id line in vcf/b.vcf"):
+        vcf.sample_dimension(inputs, strict=True).collect()
+    only_a = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": with_id}))
+    assert vcf.sample_dimension(only_a, strict=True).count() == 1
