@@ -330,3 +330,44 @@ SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, effect, impact, ge
 CALLER_CONSENSUS_SQL = RECORD_VIEW_SQL + r"""
 SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, callers_count FROM t WHERE callers_count >= 2
 """
+
+# One row per ANN entry (``ann_index`` from 0, ``parts`` its '|' fields) and one
+# row with NULL ``ann_index`` and ``parts`` for each record without ANN.
+_ENTRY_VIEW_SQL = RECORD_VIEW_SQL + r""",
+e AS (
+  SELECT t.*, CAST(g.i - 1 AS INTEGER) AS ann_index, string_split(t.ann[g.i], '|') AS parts
+  FROM t, generate_series(1, len(t.ann)) AS g(i)
+  UNION ALL
+  SELECT t.*, CAST(NULL AS INTEGER) AS ann_index, CAST(NULL AS VARCHAR[]) AS parts
+  FROM t WHERE t.ann IS NULL)
+"""
+
+
+def _part_sql(i: int) -> str:
+    return f"nullif(parts[{i}], '')"
+
+
+def _half_sql(i: int, j: int) -> str:
+    return _int_sql(f"string_split({_part_sql(i)}, '/')[{j}]")
+
+
+EFFECT_ROWS_SQL = _ENTRY_VIEW_SQL + f"""
+SELECT source_file, line_no, ann_index, sample_id, chrom, pos, ref, alt, callers_count,
+       {_part_sql(2)} AS effect, {_part_sql(3)} AS impact, {_part_sql(4)} AS gene,
+       {_part_sql(5)} AS gene_id, {_part_sql(7)} AS feature_id, {_part_sql(8)} AS biotype,
+       {_part_sql(10)} AS hgvs_c, {_part_sql(11)} AS hgvs_p
+FROM e
+"""
+
+VCF_ANNOTATIONS_SQL = _ENTRY_VIEW_SQL + f"""
+SELECT source_file, line_no, ann_index,
+       {_part_sql(1)} AS allele, {_part_sql(2)} AS effect, {_part_sql(3)} AS impact,
+       {_part_sql(4)} AS gene, {_part_sql(5)} AS gene_id, {_part_sql(6)} AS feature_type,
+       {_part_sql(7)} AS feature_id, {_part_sql(8)} AS biotype, {_half_sql(9, 1)} AS rank,
+       {_part_sql(10)} AS hgvs_c, {_part_sql(11)} AS hgvs_p,
+       {_half_sql(12, 1)} AS cdna_pos, {_half_sql(12, 2)} AS cdna_len,
+       {_half_sql(13, 1)} AS cds_pos, {_half_sql(13, 2)} AS cds_len,
+       {_half_sql(14, 1)} AS aa_pos, {_half_sql(14, 2)} AS aa_len,
+       {_int_sql(_part_sql(15))} AS distance, {_part_sql(16)} AS errors
+FROM e WHERE ann_index IS NOT NULL
+"""
