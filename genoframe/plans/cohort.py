@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort, vcf
 from ..operators.joins import materialize
-from .variants import (RECORD_VIEW_SQL, consensus_df, effect_rows_df, first_effect_columns, records,
-                       samples, site, vcf_inputs)
+from .variants import (EFFECT_ENTRY_VIEW_SQL, RECORD_VIEW_SQL, consensus_df, effect_rows_df,
+                       first_effect_columns, info_flag_sql, records, samples, site, vcf_inputs)
 
 CONSENSUS = 2
 
@@ -315,6 +315,47 @@ FROM b GROUP BY sample_id
 """
 
 
+COHORT_GENE_FREQUENCY_SQL = RECORD_VIEW_SQL + r""",
+n AS (SELECT count(DISTINCT sample_id) AS n FROM t),
+g AS (
+  SELECT DISTINCT t.sample_id, nullif(string_split(x, '|')[4], '') AS gene
+  FROM t, unnest(t.ann) AS u(x) WHERE t.callers_count >= 2 AND t.sample_id IS NOT NULL)
+SELECT gene, count(DISTINCT sample_id) AS n_samples, count(DISTINCT sample_id) / any_value(n.n) AS frequency
+FROM g, n WHERE gene IS NOT NULL GROUP BY gene
+"""
+
+IMPACT_COUNTS_BY_GENE_SQL = EFFECT_ENTRY_VIEW_SQL + r"""
+SELECT nullif(parts[4], '') AS gene, nullif(parts[3], '') AS impact, count(*) AS n_effect_rows,
+       count(DISTINCT {'f': source_file, 'l': line_no}) AS n_records, count(DISTINCT sample_id) AS n_samples
+FROM e WHERE nullif(parts[4], '') IS NOT NULL AND nullif(parts[3], '') IS NOT NULL
+GROUP BY nullif(parts[4], ''), nullif(parts[3], '')
+"""
+
+KNOWN_VARIANT_RATE_SQL = RECORD_VIEW_SQL + f""",
+f AS (
+  SELECT sample_id, {info_flag_sql('DB')} OR {info_flag_sql('1000G')} AS known,
+         {info_flag_sql('COSMIC_C')} OR {info_flag_sql('COSMIC_NC')} AS cosmic
+  FROM t)
+SELECT sample_id, count(*) AS n_records, count(*) FILTER (WHERE known) AS n_known,
+       count(*) FILTER (WHERE cosmic) AS n_cosmic,
+       count(*) FILTER (WHERE known) / count(*) AS known_fraction
+FROM f GROUP BY sample_id
+"""
+
+CALLER_COMBINATIONS_SQL = RECORD_VIEW_SQL + f""",
+f AS (
+  SELECT callers_count, {info_flag_sql('SEURAT')} AS seurat, {info_flag_sql('MUTECT')} AS mutect,
+         {info_flag_sql('STRELKA')} AS strelka
+  FROM t)
+SELECT seurat, mutect, strelka, count(*) AS n_records,
+       count(*) FILTER (WHERE callers_count IS NULL) AS n_count_missing,
+       count(*) FILTER (WHERE callers_count IS NOT NULL
+                        AND callers_count <> CAST(seurat AS INTEGER) + CAST(mutect AS INTEGER)
+                                             + CAST(strelka AS INTEGER)) AS n_count_differs
+FROM f GROUP BY seurat, mutect, strelka
+"""
+
+
 def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""
     from ..operators.graph import connected_components, shared_sample_links

@@ -276,7 +276,7 @@ def _info_sql(key: str) -> str:
     return f"(CASE WHEN len({hits}) > 0 AND strpos({last}, '=') > 0 THEN substr({last}, strpos({last}, '=') + 1) END)"
 
 
-def _flag_sql(key: str) -> str:
+def info_flag_sql(key: str) -> str:
     return f"coalesce(len(list_filter(kv, lambda x: split_part(x, '=', 1) = '{key}')) > 0, false)"
 
 
@@ -314,9 +314,9 @@ SELECT source_file, line_no, sample_id, chrom, pos, id, ref, alt, info, n_fields
 
 VCF_INFO_SQL = _RECORDS_SQL + f"""
 SELECT source_file, line_no, {_CALLERS_SQL} AS callers_count,
-       {_flag_sql('SEURAT')} AS seurat, {_flag_sql('MUTECT')} AS mutect, {_flag_sql('STRELKA')} AS strelka,
-       {_flag_sql('1000G')} AS in_1000g, {_flag_sql('COSMIC_C')} AS cosmic_c,
-       {_flag_sql('COSMIC_NC')} AS cosmic_nc, {_flag_sql('DB')} AS db, {_flag_sql('NHLBI')} AS nhlbi,
+       {info_flag_sql('SEURAT')} AS seurat, {info_flag_sql('MUTECT')} AS mutect, {info_flag_sql('STRELKA')} AS strelka,
+       {info_flag_sql('1000G')} AS in_1000g, {info_flag_sql('COSMIC_C')} AS cosmic_c,
+       {info_flag_sql('COSMIC_NC')} AS cosmic_nc, {info_flag_sql('DB')} AS db, {info_flag_sql('NHLBI')} AS nhlbi,
        {_int_sql(_info_sql('RNA_REF_COUNT'))} AS rna_ref_count,
        {_int_sql(_info_sql('RNA_ALT_COUNT'))} AS rna_alt_count,
        {_double_sql(_info_sql('RNA_ALT_FREQ'))} AS rna_alt_freq
@@ -333,7 +333,7 @@ SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, callers_count FROM
 
 # One row per ANN entry (``ann_index`` from 0, ``parts`` its '|' fields) and one
 # row with NULL ``ann_index`` and ``parts`` for each record without ANN.
-_ENTRY_VIEW_SQL = RECORD_VIEW_SQL + r""",
+EFFECT_ENTRY_VIEW_SQL = RECORD_VIEW_SQL + r""",
 e AS (
   SELECT t.*, CAST(g.i - 1 AS INTEGER) AS ann_index, string_split(t.ann[g.i], '|') AS parts
   FROM t, generate_series(1, len(t.ann)) AS g(i)
@@ -351,7 +351,7 @@ def _half_sql(i: int, j: int) -> str:
     return _int_sql(f"string_split({_part_sql(i)}, '/')[{j}]")
 
 
-EFFECT_ROWS_SQL = _ENTRY_VIEW_SQL + f"""
+EFFECT_ROWS_SQL = EFFECT_ENTRY_VIEW_SQL + f"""
 SELECT source_file, line_no, ann_index, sample_id, chrom, pos, ref, alt, callers_count,
        {_part_sql(2)} AS effect, {_part_sql(3)} AS impact, {_part_sql(4)} AS gene,
        {_part_sql(5)} AS gene_id, {_part_sql(7)} AS feature_id, {_part_sql(8)} AS biotype,
@@ -359,7 +359,7 @@ SELECT source_file, line_no, ann_index, sample_id, chrom, pos, ref, alt, callers
 FROM e
 """
 
-VCF_ANNOTATIONS_SQL = _ENTRY_VIEW_SQL + f"""
+VCF_ANNOTATIONS_SQL = EFFECT_ENTRY_VIEW_SQL + f"""
 SELECT source_file, line_no, ann_index,
        {_part_sql(1)} AS allele, {_part_sql(2)} AS effect, {_part_sql(3)} AS impact,
        {_part_sql(4)} AS gene, {_part_sql(5)} AS gene_id, {_part_sql(6)} AS feature_type,
