@@ -356,6 +356,27 @@ FROM f GROUP BY seurat, mutect, strelka
 """
 
 
+EFFECT_TERM_COUNTS_SQL = EFFECT_ENTRY_VIEW_SQL + r""",
+x AS (
+  SELECT source_file, line_no, sample_id, u.term
+  FROM e, unnest(list_distinct(string_split(nullif(parts[2], ''), '&'))) AS u(term)
+  WHERE nullif(parts[2], '') IS NOT NULL)
+SELECT term, count(*) AS n_effect_rows, count(DISTINCT {'f': source_file, 'l': line_no}) AS n_records,
+       count(DISTINCT sample_id) AS n_samples
+FROM x GROUP BY term
+"""
+
+SUBSTITUTION_SPECTRUM_SQL = RECORD_VIEW_SQL + r""",
+sub AS (
+  SELECT sample_id,
+         CASE WHEN ref IN ('A', 'G') THEN translate(ref, 'ACGT', 'TGCA') ELSE ref END || '>' ||
+         CASE WHEN ref IN ('A', 'G') THEN translate(alt, 'ACGT', 'TGCA') ELSE alt END AS substitution
+  FROM t
+  WHERE callers_count >= 2 AND ref IN ('A', 'C', 'G', 'T') AND alt IN ('A', 'C', 'G', 'T'))
+SELECT sample_id, substitution, count(*) AS n_records FROM sub GROUP BY sample_id, substitution
+"""
+
+
 def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""
     from ..operators.graph import connected_components, shared_sample_links

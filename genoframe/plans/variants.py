@@ -371,3 +371,42 @@ SELECT source_file, line_no, ann_index,
        {_int_sql(_part_sql(15))} AS distance, {_part_sql(16)} AS errors
 FROM e WHERE ann_index IS NOT NULL
 """
+
+
+def _format_value_sql(key: str) -> str:
+    """DuckDB expression: value of FORMAT key ``key`` (last repeat) in sample values ``fv``."""
+    return f"fv[len(fk) + 1 - list_position(list_reverse(fk), '{key}')]"
+
+
+VCF_GENOTYPES_SQL = _RECORDS_SQL + f""",
+g AS (
+  SELECT source_file, line_no, CAST(s.i AS INTEGER) AS sample_index, string_split(p[9], ':') AS fk,
+         string_split(p[10 + s.i], ':') AS fv
+  FROM k, (VALUES (0), (1)) AS s(i))
+SELECT source_file, line_no, sample_index,
+       CASE WHEN {_format_value_sql('GT')} IN ('.', '') THEN NULL ELSE {_format_value_sql('GT')} END AS gt,
+       {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
+       {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
+       {_double_sql(_format_value_sql('AR'))} AS ar, {_int_sql(_format_value_sql('DP'))} AS dp
+FROM g
+"""
+
+VCF_LOF_SQL = _RECORDS_SQL + f""",
+l AS (
+  SELECT source_file, line_no,
+         string_split(replace(replace({_info_sql('LOF')}, '(', ''), ')', ''), ',') AS lof
+  FROM k),
+x AS (
+  SELECT source_file, line_no, CAST(g.i - 1 AS INTEGER) AS lof_index, string_split(lof[g.i], '|') AS parts
+  FROM l, generate_series(1, len(l.lof)) AS g(i))
+SELECT source_file, line_no, lof_index, nullif(parts[1], '') AS lof_gene, nullif(parts[2], '') AS lof_gene_id,
+       {_int_sql('parts[3]')} AS num_transcripts, {_double_sql('parts[4]')} AS fraction
+FROM x
+"""
+
+SKIP_RECORDS_SQL = RECORD_VIEW_SQL + r""",
+d AS (SELECT DISTINCT source_file, line_no, pos FROM t)
+SELECT source_file, line_no, pos
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS r FROM d)
+WHERE r > 2
+"""
