@@ -248,3 +248,36 @@ SELECT source_file, transcript_id, arg_min_null(gene_id, line_no) AS gene_id,
          AS exon_bases
 FROM g WHERE REGION = 'exon' AND transcript_id IS NOT NULL GROUP BY source_file, transcript_id
 """
+
+SHORT_CODING_FEATURES_SQL = _FEATURES_SQL + r"""
+SELECT source_file, line_no, REGION, "START", "END", "END" - "START" AS LENGTH
+FROM t WHERE FEATURE = 'protein_coding' AND "END" - "START" < 400
+"""
+
+LENGTH_BY_BIOTYPE_REGION_SQL = _FEATURES_SQL + r""",
+n AS (SELECT *, "END" - "START" AS LENGTH FROM t)
+SELECT FEATURE, REGION, count(*) AS n_features, count(LENGTH) AS n_lengths, avg(LENGTH) AS mean_length,
+       min(LENGTH) AS min_length, max(LENGTH) AS max_length,
+       CAST(quantile_cont(LENGTH, 0.5) AS DOUBLE) AS median_length
+FROM n GROUP BY FEATURE, REGION
+"""
+
+GTF_ATTRIBUTES_SQL = _FEATURE_ATTRS_SQL + r"""
+SELECT DISTINCT source_file, line_no, k AS attr_key, av[len(ak) + 1 - list_position(list_reverse(ak), k)] AS attr_value
+FROM g, unnest(ak) AS u(k)
+"""
+
+GTF_DUPLICATE_LINES_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
+  FROM gtf_lines),
+f AS (
+  SELECT source_file, line_no, v, string_split(v, chr(9)) AS p
+  FROM l WHERE v <> '' AND NOT starts_with(v, '#'))
+SELECT source_file, min(line_no) AS first_line_no, count(*) AS n_copies,
+       arg_min_null(p[3], line_no) AS REGION,
+       arg_min_null(CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END, line_no)
+         AS "START"
+FROM f GROUP BY source_file, v HAVING count(*) >= 2
+"""
