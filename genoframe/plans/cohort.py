@@ -366,16 +366,56 @@ SELECT term, count(*) AS n_effect_rows, count(DISTINCT {'f': source_file, 'l': l
 FROM x GROUP BY term
 """
 
-SUBSTITUTION_SPECTRUM_SQL = RECORD_VIEW_SQL + r""",
+# Consensus single-base substitutions folded to the pyrimidine reference.
+_SUBSTITUTIONS_SQL = RECORD_VIEW_SQL + r""",
 sub AS (
   SELECT sample_id,
          CASE WHEN ref IN ('A', 'G') THEN translate(ref, 'ACGT', 'TGCA') ELSE ref END || '>' ||
          CASE WHEN ref IN ('A', 'G') THEN translate(alt, 'ACGT', 'TGCA') ELSE alt END AS substitution
   FROM t
   WHERE callers_count >= 2 AND ref IN ('A', 'C', 'G', 'T') AND alt IN ('A', 'C', 'G', 'T'))
+"""
+
+SUBSTITUTION_SPECTRUM_SQL = _SUBSTITUTIONS_SQL + r"""
 SELECT sample_id, substitution, count(*) AS n_records FROM sub GROUP BY sample_id, substitution
 """
 
+TRANSITION_TRANSVERSION_RATIO_SQL = _SUBSTITUTIONS_SQL + r""",
+c AS (
+  SELECT sample_id, count(*) FILTER (WHERE substitution IN ('C>T', 'T>C')) AS n_transitions,
+         count(*) FILTER (WHERE substitution NOT IN ('C>T', 'T>C')) AS n_transversions
+  FROM sub GROUP BY sample_id)
+SELECT sample_id, n_transitions, n_transversions,
+       CASE WHEN n_transversions <> 0 THEN n_transitions / n_transversions END AS ti_tv
+FROM c
+"""
+
+# Effect rows whose effect has a 'synonymous_variant' term and a 'splice_*' term.
+_SYNONYMOUS_SPLICE_SQL = EFFECT_ENTRY_VIEW_SQL + r""",
+ss AS (
+  SELECT *, nullif(parts[4], '') AS ann_gene, nullif(parts[2], '') AS ann_effect FROM e
+  WHERE list_contains(string_split(nullif(parts[2], ''), '&'), 'synonymous_variant')
+    AND len(list_filter(string_split(nullif(parts[2], ''), '&'), lambda x: starts_with(x, 'splice_'))) > 0)
+"""
+
+SYNONYMOUS_SPLICE_VARIANTS_SQL = _SYNONYMOUS_SPLICE_SQL + r"""
+SELECT source_file, line_no, ann_index, sample_id, chrom, pos, ref, alt, ann_gene AS gene, ann_effect AS effect,
+       callers_count
+FROM ss
+"""
+
+SPLICE_SYNONYMOUS_BY_GENE_SQL = _SYNONYMOUS_SPLICE_SQL + r"""
+SELECT ann_gene AS gene, count(DISTINCT sample_id) AS n_samples, count(DISTINCT source_file) AS n_files,
+       count(DISTINCT {'f': source_file, 'l': line_no}) AS n_variants
+FROM ss WHERE ann_gene IS NOT NULL GROUP BY ann_gene
+"""
+
+SAMPLE_GENE_PAIRS_SQL = RECORD_VIEW_SQL + r"""
+SELECT sample_id, gene, count(*) AS n_variants, count(*) FILTER (WHERE impact = 'HIGH') AS n_high
+FROM t WHERE callers_count >= 2 AND gene IS NOT NULL AND sample_id IS NOT NULL
+GROUP BY sample_id, gene
+"""
+
 
 def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""

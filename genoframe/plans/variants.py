@@ -410,3 +410,16 @@ SELECT source_file, line_no, pos
 FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS r FROM d)
 WHERE r > 2
 """
+
+VCF_HEADER_LINES_SQL = _INPUTS_SQL + r"""
+SELECT DISTINCT source_file, line_no, v AS value FROM i WHERE starts_with(v, '#')
+"""
+
+DUPLICATE_RECORD_LINES_SQL = _INPUTS_SQL + r""",
+d AS (SELECT DISTINCT source_file, line_no, v FROM i WHERE v <> '' AND NOT starts_with(v, '#'))
+SELECT source_file, min(line_no) AS first_line_no, count(*) AS n_copies,
+       arg_min_null(string_split(v, chr(9))[1], line_no) AS chrom,
+       arg_min_null(CASE WHEN regexp_full_match(string_split(v, chr(9))[2], '[0-9]+')
+                         THEN TRY_CAST(string_split(v, chr(9))[2] AS BIGINT) END, line_no) AS pos
+FROM d GROUP BY source_file, v HAVING count(*) >= 2
+"""
