@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort, vcf
 from ..operators.joins import materialize
-from .variants import (EFFECT_ENTRY_VIEW_SQL, RECORD_VIEW_SQL, consensus_df, effect_rows_df,
-                       first_effect_columns, info_flag_sql, records, samples, site, vcf_inputs)
+from .variants import (EFFECT_ENTRY_VIEW_SQL, LOF_ENTRY_VIEW_SQL, RECORD_VIEW_SQL, TUMOR_DEPTHS_VIEW_SQL,
+                       consensus_df, effect_rows_df, first_effect_columns, info_flag_sql, info_int_sql,
+                       info_double_sql, info_value_sql, records, samples, site, text_double_sql,
+                       vcf_inputs)
 
 CONSENSUS = 2
 
@@ -417,6 +419,49 @@ GROUP BY sample_id, gene
 """
 
 
+TUMOR_ALLELE_FRACTION_SQL = TUMOR_DEPTHS_VIEW_SQL + r"""
+SELECT source_file, line_no, sample_id, ad_ref, ad_alt, dp, vaf FROM tv
+"""
+
+VAF_HISTOGRAM_SQL = TUMOR_DEPTHS_VIEW_SQL + r"""
+SELECT sample_id, CAST(least(floor(vaf * 10), 9) AS INTEGER) AS bin, count(*) AS n_records
+FROM tv WHERE callers_count >= 2 AND vaf IS NOT NULL
+GROUP BY sample_id, CAST(least(floor(vaf * 10), 9) AS INTEGER)
+"""
+
+RNA_SUPPORTED_VARIANTS_SQL = RECORD_VIEW_SQL + f""",
+rs AS (
+  SELECT *, {info_int_sql('RNA_REF_COUNT')} AS rna_ref_count, {info_int_sql('RNA_ALT_COUNT')} AS rna_alt_count,
+         {info_double_sql('RNA_ALT_FREQ')} AS rna_alt_freq
+  FROM t)
+SELECT source_file, line_no, sample_id, chrom, pos, ref, alt, rna_ref_count, rna_alt_count, rna_alt_freq, gene
+FROM rs WHERE callers_count >= 2 AND rna_alt_count >= 1
+"""
+
+LOF_GENE_SUMMARY_SQL = LOF_ENTRY_VIEW_SQL + f""",
+y AS (
+  SELECT source_file, line_no, sample_id, nullif(parts[1], '') AS lof_gene, nullif(parts[2], '') AS lof_gene_id,
+         {text_double_sql('parts[4]')} AS fraction
+  FROM x)
+SELECT lof_gene_id, min(lof_gene) AS lof_gene, count(DISTINCT {{'f': source_file, 'l': line_no}}) AS n_records,
+       count(DISTINCT sample_id) AS n_samples, avg(fraction) AS mean_fraction
+FROM y WHERE lof_gene_id IS NOT NULL GROUP BY lof_gene_id
+"""
+
+DAMAGING_CONSENSUS_SQL = RECORD_VIEW_SQL + r""",
+d AS (
+  SELECT *, list_transform(string_split(""" + info_value_sql("dbNSFP_MetaSVM_pred") + r""", ','),
+                           lambda x: nullif(nullif(x, '.'), '')) AS svm,
+         list_transform(string_split(""" + info_value_sql("dbNSFP_MetaLR_pred") + r""", ','),
+                        lambda x: nullif(nullif(x, '.'), '')) AS lr
+  FROM t WHERE callers_count >= 2)
+SELECT source_file, line_no, sample_id, gene,
+       CAST(len(list_filter(svm, lambda x: x = 'D')) AS INTEGER) AS n_svm_d,
+       CAST(len(list_filter(lr, lambda x: x = 'D')) AS INTEGER) AS n_lr_d
+FROM d WHERE list_contains(svm, 'D') AND list_contains(lr, 'D')
+"""
+
+
 def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""
     from ..operators.graph import connected_components, shared_sample_links

@@ -289,6 +289,26 @@ def _double_sql(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS DOUBLE) END)"
 
 
+
+def info_value_sql(key: str) -> str:
+    """DuckDB expression: last text value of INFO key ``key`` of a record row with ``kv``."""
+    return _info_sql(key)
+
+
+def info_int_sql(key: str) -> str:
+    """DuckDB expression: INFO key ``key`` as a 32-bit integer (NULL when not a whole number)."""
+    return _int_sql(_info_sql(key))
+
+
+def info_double_sql(key: str) -> str:
+    """DuckDB expression: INFO key ``key`` as a double (NULL when not a plain number)."""
+    return _double_sql(_info_sql(key))
+
+
+def text_double_sql(x: str) -> str:
+    """DuckDB expression: text ``x`` as a double (NULL when not a plain number)."""
+    return _double_sql(x)
+
 _CALLERS_SQL = _int_sql(_info_sql("CALLERS_COUNT"))
 _POS_SQL = _int_sql("p[2]", "[0-9]+", "BIGINT")
 _FIRST_ANN_SQL = f"string_split(string_split({_info_sql('ANN')}, ',')[1], '|')"
@@ -391,14 +411,19 @@ SELECT source_file, line_no, sample_index,
 FROM g
 """
 
-VCF_LOF_SQL = _RECORDS_SQL + f""",
+# LOF entries ``x`` (``lof_index`` from 0, ``parts`` split on '|') with the record's sample id.
+LOF_ENTRY_VIEW_SQL = _RECORDS_SQL + f""",
 l AS (
-  SELECT source_file, line_no,
+  SELECT source_file, line_no, sample_id,
          string_split(replace(replace({_info_sql('LOF')}, '(', ''), ')', ''), ',') AS lof
   FROM k),
 x AS (
-  SELECT source_file, line_no, CAST(g.i - 1 AS INTEGER) AS lof_index, string_split(lof[g.i], '|') AS parts
+  SELECT source_file, line_no, sample_id, CAST(g.i - 1 AS INTEGER) AS lof_index,
+         string_split(lof[g.i], '|') AS parts
   FROM l, generate_series(1, len(l.lof)) AS g(i))
+"""
+
+VCF_LOF_SQL = LOF_ENTRY_VIEW_SQL + f"""
 SELECT source_file, line_no, lof_index, nullif(parts[1], '') AS lof_gene, nullif(parts[2], '') AS lof_gene_id,
        {_int_sql('parts[3]')} AS num_transcripts, {_double_sql('parts[4]')} AS fraction
 FROM x
@@ -423,3 +448,18 @@ SELECT source_file, min(line_no) AS first_line_no, count(*) AS n_copies,
                          THEN TRY_CAST(string_split(v, chr(9))[2] AS BIGINT) END, line_no) AS pos
 FROM d GROUP BY source_file, v HAVING count(*) >= 2
 """
+
+
+# Tumor allele depths ``ad_ref``, ``ad_alt`` and ``dp`` of every record.
+TUMOR_DEPTHS_VIEW_SQL = RECORD_VIEW_SQL + f""",
+td AS (
+  SELECT t.*, {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
+         {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
+         {_int_sql(_format_value_sql('DP'))} AS dp
+  FROM t JOIN (SELECT source_file, line_no, string_split(p[9], ':') AS fk, string_split(p[11], ':') AS fv FROM k)
+       USING (source_file, line_no)),
+tv AS (
+  SELECT *, CASE WHEN CAST(ad_ref AS DOUBLE) + CAST(ad_alt AS DOUBLE) <> 0
+                 THEN CAST(ad_alt AS DOUBLE) / (CAST(ad_ref AS DOUBLE) + CAST(ad_alt AS DOUBLE)) END AS vaf
+  FROM td)
+"""
