@@ -281,3 +281,24 @@ SELECT source_file, min(line_no) AS first_line_no, count(*) AS n_copies,
          AS "START"
 FROM f GROUP BY source_file, v HAVING count(*) >= 2
 """
+
+FEATURE_PREVIEW_SQL = SHORT_CODING_FEATURES_SQL + r"""
+ORDER BY source_file, line_no LIMIT 20
+"""
+
+MERGED_EXON_REGIONS_SQL = _FEATURE_ATTRS_SQL + r""",
+ex AS (
+  SELECT source_file, gene_id, "START" AS s, "END" AS e FROM g
+  WHERE REGION = 'exon' AND gene_id IS NOT NULL AND "START" IS NOT NULL AND "END" IS NOT NULL
+    AND "START" <= "END"),
+w AS (
+  SELECT *, max(e) OVER (PARTITION BY source_file, gene_id ORDER BY s, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM ex),
+grp AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR s > CAST(prev_end AS BIGINT) + 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source_file, gene_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS rid
+  FROM w)
+SELECT source_file, gene_id, min(s) AS region_start, max(e) AS region_end, count(*) AS n_exons
+FROM grp GROUP BY source_file, gene_id, rid
+"""

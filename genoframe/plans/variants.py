@@ -463,3 +463,8 @@ tv AS (
                  THEN CAST(ad_alt AS DOUBLE) / (CAST(ad_ref AS DOUBLE) + CAST(ad_alt AS DOUBLE)) END AS vaf
   FROM td)
 """
+
+SAMPLE_FILE_CONFLICTS_SQL = _INPUTS_SQL + "," + _SAMPLE_ID_SQL + r"""
+SELECT sample_id_first AS sample_id, count(*) AS n_files, list_sort(list(source_file)) AS files
+FROM a WHERE sample_id_first IS NOT NULL GROUP BY sample_id_first HAVING count(*) >= 2
+"""
