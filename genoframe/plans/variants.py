@@ -468,3 +468,13 @@ SAMPLE_FILE_CONFLICTS_SQL = _INPUTS_SQL + "," + _SAMPLE_ID_SQL + r"""
 SELECT sample_id_first AS sample_id, count(*) AS n_files, list_sort(list(source_file)) AS files
 FROM a WHERE sample_id_first IS NOT NULL GROUP BY sample_id_first HAVING count(*) >= 2
 """
+
+
+def _damage_list_sql(key: str) -> str:
+    """DuckDB expression: one dbNSFP list split on ',' ('.' and, for numbers, non-numbers are NULL)."""
+    element = "CASE WHEN x = '.' THEN NULL ELSE x END" if key in vcf.TEXT_DAMAGE_KEYS else _double_sql("x")
+    return f"list_transform(string_split({_info_sql('dbNSFP_' + key)}, ','), lambda x: {element})"
+
+
+VCF_DAMAGE_PREDICTIONS_SQL = _RECORDS_SQL + "SELECT source_file, line_no, " + ", ".join(
+    f"{_damage_list_sql(key)} AS dbnsfp_{key.lower()}" for key in vcf.DAMAGE_KEYS) + " FROM k\n"
