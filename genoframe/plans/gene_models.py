@@ -302,3 +302,18 @@ grp AS (
 SELECT source_file, gene_id, min(s) AS region_start, max(e) AS region_end, count(*) AS n_exons
 FROM grp GROUP BY source_file, gene_id, rid
 """
+
+GENE_MODEL_RELEASE_DIFF_SQL = _FEATURE_ATTRS_SQL + r""",
+sp AS (
+  SELECT source_file, gene_id, arg_min_null(SEQNAME, line_no) AS seqname, min("START") AS gene_start,
+         max("END") AS gene_end
+  FROM g WHERE gene_id IS NOT NULL GROUP BY source_file, gene_id)
+SELECT gene_id, count(DISTINCT source_file) AS n_files,
+       count(DISTINCT {'s': seqname, 'a': gene_start, 'b': gene_end}) AS n_spans,
+       min(source_file) AS first_file, max(source_file) AS last_file
+FROM sp GROUP BY gene_id
+"""
+
+# The exon-length report returns the length summary of the stored features,
+# which hold the same rows as the parsed lines.
+EXON_LENGTH_REPORT_SQL = LENGTH_SUMMARY_SQL

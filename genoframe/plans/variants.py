@@ -478,3 +478,17 @@ def _damage_list_sql(key: str) -> str:
 
 VCF_DAMAGE_PREDICTIONS_SQL = _RECORDS_SQL + "SELECT source_file, line_no, " + ", ".join(
     f"{_damage_list_sql(key)} AS dbnsfp_{key.lower()}" for key in vcf.DAMAGE_KEYS) + " FROM k\n"
+
+LATE_DELIVERIES_SQL = _INPUTS_SQL + r""",
+lst AS (SELECT source_file, min(landed_at) AS landed_at FROM i GROUP BY source_file),
+dt AS (
+  SELECT source_file,
+         CAST(try_strptime(regexp_extract(arg_min(v, line_no), '^##fileDate=([0-9]{8})', 1), '%Y%m%d') AS DATE)
+           AS file_date
+  FROM i WHERE starts_with(v, '##fileDate=') GROUP BY source_file),
+lag AS (
+  SELECT lst.source_file, file_date, landed_at,
+         CAST(datediff('day', file_date, CAST(landed_at AS DATE)) AS INTEGER) AS lag_days
+  FROM lst JOIN dt USING (source_file))
+SELECT source_file, file_date, landed_at, lag_days FROM lag WHERE lag_days > 30
+"""
