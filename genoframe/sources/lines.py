@@ -16,15 +16,16 @@ from ..operators.joins import broadcast_if_small
 LINE_COLUMNS = ("source_file", "line_no", "landed_at", "value")
 
 
-def read_line_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_line_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read a stored line table (Parquet).
 
-    Parsing a line costs far more than reading it, and a table stored as one
-    row group is scanned by a single task, which would then parse every line
-    while the other cores idle.  With ``spread``, a scan with fewer splits than
-    the session's default parallelism is dealt round-robin over that many
-    partitions.  A large table already has more splits than cores and is left
-    as scanned, so this never adds a shuffle at scale.
+    A table stored as one row group is scanned by a single task, which then
+    parses every line while the other cores idle.  With ``spread``, a scan
+    with fewer splits than the session's default parallelism is dealt
+    round-robin over that many partitions first.  It pays off only when the
+    parse is heavy (wide raw layouts); for narrow parses the extra shuffle
+    costs more than it saves, so it is off by default.  A large table already
+    has more splits than cores and is never spread.
     """
     lines = spark.read.parquet(path)
     if spread:
