@@ -317,3 +317,23 @@ FROM sp GROUP BY gene_id
 # The exon-length report returns the length summary of the stored features,
 # which hold the same rows as the parsed lines.
 EXON_LENGTH_REPORT_SQL = LENGTH_SUMMARY_SQL
+
+GTF_LINE_QUARANTINE_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
+  FROM gtf_lines),
+f AS (
+  SELECT source_file, line_no, v, string_split(v, chr(9)) AS p,
+         CASE WHEN regexp_full_match(string_split(v, chr(9))[4], '[0-9]+')
+              THEN TRY_CAST(string_split(v, chr(9))[4] AS INTEGER) END AS s,
+         CASE WHEN regexp_full_match(string_split(v, chr(9))[5], '[0-9]+')
+              THEN TRY_CAST(string_split(v, chr(9))[5] AS INTEGER) END AS e
+  FROM l WHERE v <> '' AND NOT starts_with(v, '#')),
+r AS (
+  SELECT source_file, line_no, v,
+         CASE WHEN len(p) < 9 THEN 'few_fields' WHEN s IS NULL OR e IS NULL THEN 'bad_coordinate'
+              WHEN s > e THEN 'reversed' END AS reason
+  FROM f)
+SELECT source_file, line_no, reason, v AS value FROM r WHERE reason IS NOT NULL
+"""
