@@ -492,3 +492,15 @@ lag AS (
   FROM lst JOIN dt USING (source_file))
 SELECT source_file, file_date, landed_at, lag_days FROM lag WHERE lag_days > 30
 """
+
+VCF_LINE_QUARANTINE_SQL = _INPUTS_SQL + f""",
+q AS (
+  SELECT DISTINCT source_file, line_no, v, string_split(v, chr(9)) AS p
+  FROM i WHERE v <> '' AND NOT starts_with(v, '#')),
+r AS (
+  SELECT source_file, line_no, v,
+         CASE WHEN len(p) < 8 THEN 'few_fields'
+              WHEN {_POS_SQL} IS NULL OR {_POS_SQL} = 0 THEN 'bad_pos' END AS reason
+  FROM q)
+SELECT source_file, line_no, reason, v AS value FROM r WHERE reason IS NOT NULL
+"""
