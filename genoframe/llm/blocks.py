@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 BOTH, LEFT, RIGHT = 0, 1, 2
 
 
-def tiles(rows: DataFrame, keys: list[str], spread_by: str, block: int) -> DataFrame:
-    """Rows dealt into tiles so that every two rows with equal keys meet in exactly one tile.
+def deal(rows: DataFrame, keys: list[str], spread_by: str, block: int) -> DataFrame:
+    """Give rows a ``tile`` so that every two rows with equal keys meet in exactly one tile.
 
     Keys with a single row are left out.  A key with more than ``block`` rows is cut
     into blocks, and each pair of blocks becomes a tile of its own, so no task holds a
-    whole hot key.  Adds ``tile`` and ``side``; rows arrive grouped by ``tile``.
+    whole hot key.  Adds ``tile`` and the row's ``side`` in it.
     """
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     cut = rows.join(sizes, keys).withColumn("_blocks", F.ceil(F.col("_n") / block).cast("int"))
@@ -27,8 +27,17 @@ def tiles(rows: DataFrame, keys: list[str], spread_by: str, block: int) -> DataF
     tile = F.xxhash64(*keys, F.least("_own", "_other"), F.greatest("_own", "_other"))
     side = F.when(F.col("_own") == F.col("_other"), BOTH).when(F.col("_own") < F.col("_other"), LEFT).otherwise(RIGHT)
     return (cut.withColumn("tile", tile).withColumn("side", side)
-            .drop("_n", "_blocks", "_own", "_other")
-            .repartition("tile").sortWithinPartitions("tile"))
+            .drop("_n", "_blocks", "_own", "_other"))
+
+
+def gather(dealt: DataFrame) -> DataFrame:
+    """Bring the rows of each tile together, one tile after another."""
+    return dealt.repartition("tile").sortWithinPartitions("tile")
+
+
+def tiles(rows: DataFrame, keys: list[str], spread_by: str, block: int) -> DataFrame:
+    """``deal`` and ``gather`` in one."""
+    return gather(deal(rows, keys, spread_by, block))
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], column: str = "tile") -> Iterator[tuple[pa.Table, np.ndarray]]:

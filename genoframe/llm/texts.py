@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str,
@@ -106,47 +106,57 @@ def piece_runs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class RunRows:
+    """Row numbers of byte strings, in order of first sight, kept up to ``limit`` strings.
+
+    ``added`` is called with each list of new strings and the number of rows before them;
+    row numbers start again from 0 once the limit is passed.
+    """
+
+    def __init__(self, added: Callable[[list[bytes], int], None], limit: int = 700_000):
+        self.added, self.limit = added, limit
+        self.row: dict[bytes, int] = {}
+
+    def __call__(self, runs: pa.Array) -> np.ndarray:
+        coded = runs.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        if len(self.row) > self.limit:
+            self.row.clear()
+        row = np.fromiter((self.row.get(run, -1) for run in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(row < 0)
+        if len(new):
+            before, some = len(self.row), distinct[new].tolist()
+            row[new] = np.arange(before, before + len(new))
+            self.added(some, before)
+            self.row.update(zip(some, range(before, before + len(new))))
+        return row[coded.indices.to_numpy()]
+
+
 class PieceCodes:
-    """Codes of byte runs, computed once per distinct run and kept up to ``limit`` runs.
+    """Token ids of whole texts, computed once per distinct run of text.
 
     ``encode`` maps a list of byte strings to a list of id sequences.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list], limit: int = 1_000_000):
-        self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self.row: dict[bytes, int] = {}
-        self.flat = np.zeros(1 << 16, np.int32)
-        self.edges = np.zeros(1 << 14, np.int64)
+    def __init__(self, encode: Callable[[list[bytes]], list]):
+        self.encode, self.rows = encode, RunRows(self._add)
+        self.flat, self.edges = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
 
-    def _add(self, runs: list[bytes]) -> None:
+    def _add(self, runs: list[bytes], old: int) -> None:
         codes = self.encode(runs)
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-        old, new = len(self.row), len(self.row) + len(runs)
+        new = old + len(runs)
         if new + 1 > len(self.edges):
-            self.edges = np.concatenate([self.edges, np.zeros(new + len(self.edges), np.int64)])
-        self.edges[old + 1:new + 1] = self.edges[old] + np.cumsum(lengths)
+            self.edges = np.concatenate([self.edges, np.zeros(new + 1, np.int64)])
+        self.edges[old + 1:new + 1] = self.edges[old] + np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes)))
         if self.edges[new] > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros(int(self.edges[new]), np.int32)])
         self.flat[self.edges[old]:self.edges[new]] = [i for code in codes for i in code]
-        self.row.update(zip(runs, range(old, new)))
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, edges)`` of the texts in a flat buffer; text ``i`` has ``ids[edges[i]:edges[i + 1]]``."""
         starts = piece_runs(data, bounds)
         if len(starts) == 0:
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-        coded = byte_slices(data, starts).dictionary_encode()
-        runs = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.row) > self.limit:
-            self._clear()
-        row = np.fromiter((self.row.get(run, -1) for run in runs), np.int64, len(runs))
-        new = np.flatnonzero(row < 0)
-        if len(new):
-            row[new] = np.arange(len(self.row), len(self.row) + len(new))
-            self._add(runs[new].tolist())
-        row = row[coded.indices.to_numpy()]
+        row = self.rows(byte_slices(data, starts))
         take, edges = ragged(self.edges[row], self.edges[row + 1] - self.edges[row])
         return self.flat[take], edges[np.searchsorted(starts, bounds)]
