@@ -84,12 +84,11 @@ def describe(text: str, span: Span) -> list[float]:
     kind, start, end = span
     found, before, after = text[start:end], text[max(0, start - 12):start], text[end:end + 12]
     digits = _digits(found)
-    near = before + after
     return [kind, len(found), len(digits), luhn(digits) if digits else 0, len(set(digits)), found.count("."), found.count("-"),
             found.count(" "), found.startswith("+"), "(" in found, "@" in found,
             max([int(p) for p in re.findall(r"[0-9]{1,4}", found)] or [0]),
             before[-1:].isalnum() or before[-1:] in ("_", "="), after[:1].isalnum() or after[:1] == "_",
-            sum(c in "=\"':/\\{}<>" for c in near), sum(c.isdigit() for c in near), sum(c.isalpha() for c in near)]
+            sum(c in "=\"':/\\{}<>" for c in before + after)]
 
 
 class Detector:
@@ -155,7 +154,7 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col
         good = np.flatnonzero(right >= precision)
         if len(good):
             below = score[own][ranked][good[-1] + 1:good[-1] + 2]      # the first candidate that must stay out
-            thresholds[kind] = max(0.5, *np.nextafter(below, 1))
+            thresholds[kind] = max([0.5, *np.nextafter(below, 1)])
     return Detector(trees, thresholds)
 
 

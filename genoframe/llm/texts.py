@@ -135,11 +135,11 @@ class RunRows:
 class PieceCodes:
     """Token ids of whole texts, computed once per distinct run of text.
 
-    ``encode`` maps a list of byte strings to a list of id sequences.
+    ``encode`` maps a list of byte strings to a list of id sequences; ``limit`` bounds the runs kept.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list]):
-        self.encode, self.rows = encode, RunRows(self._add)
+    def __init__(self, encode: Callable[[list[bytes]], list], limit: int = 700_000):
+        self.encode, self.rows = encode, RunRows(self._add, limit)
         self.flat, self.edges = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
 
     def _add(self, runs: list[bytes], old: int) -> None:

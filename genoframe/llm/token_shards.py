@@ -20,6 +20,7 @@ import io
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -108,6 +109,18 @@ class TokenShard:
         return None if row < 0 else self.read(row, row + 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple[PieceCodes, int]:
+    """Encoder and vocabulary size; a worker process keeps them, with the runs it has seen, for its next tasks."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return PieceCodes(lambda runs: [x.ids for x in tokenizer.encode_batch_fast(
+        [run.decode("utf-8", "replace") for run in runs], add_special_tokens=False)], 1_200_000), tokenizer.get_vocab_size()
+
+
 def write_shards(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text into shards below ``folder``; returns the manifest.
@@ -119,14 +132,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     (its smallest id), ``documents``, ``tokens`` and ``start``, the ids in all shards before it.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        codes = PieceCodes(lambda runs: [x.ids for x in tokenizer.encode_batch_fast(
-            [run.decode("utf-8", "replace") for run in runs], add_special_tokens=False)])
+        codes, vocabulary = _encoder(tokenizer_json)
+        kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
         fs, root = pafs.FileSystem.from_uri(folder)
         fs.create_dir(root, recursive=True)
         name, out, keys, lengths = f"{uuid.uuid4().hex}.ids", None, [], []
@@ -187,7 +194,8 @@ def read_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
                          pa.array(np.diff(edges[at:stop + 1])), packed], ["id", "start", "n_tokens", "ids"])
                     at = stop
 
-    return (manifest.select("file", "start").repartition("file")
+    shards = manifest.select("file", "start")
+    return (shards.repartition(max(1, shards.count()))      # short rows, but a whole file of work each
             .mapInArrow(read, "id long, start long, n_tokens long, ids binary").withColumnRenamed("id", id_col))
 
 
