@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,14 @@ def cohort_variant_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_effect_rows"))
 
 
-def merge_deliveries(lines: DataFrame, store: str, batch_id: str = "0") -> DataFrame:
+def merge_deliveries(lines: DataFrame, store: str, batch_id: str | None = None) -> DataFrame:
     """Merge landed VCF lines into the variant store; the records of each sample's latest delivery.
 
-    Rerunning with the same input and batch id rewrites the same batch and
+    Without a batch id every merge adds a batch of its own and leaves earlier ones
+    as they are.  Rerunning with the same input and batch id rewrites that batch and
     yields the same rows; deliveries merged in any order give the same result.
     """
-    ingest.write_batch(lines, batch_id, store)
+    ingest.write_batch(lines, batch_id or f"merge-{uuid.uuid4().hex}", store)
     cur = ingest.current_records(lines.sparkSession, store)
     return cur.select("sample_key", "source_file", "line_no", "chrom", "pos", "ref", "alt", "callers_count")
 

@@ -12,27 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
+from ..session import job_folder
 
 LINE_COLUMNS = ("source_file", "line_no", "landed_at", "value")
 
 
-def read_line_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """Read a stored line table (Parquet).
-
-    A table stored as one row group is scanned by a single task, which then
-    parses every line while the other cores idle.  With ``spread``, a scan
-    with fewer splits than the session's default parallelism is dealt
-    round-robin over that many partitions first.  It pays off only when the
-    parse is heavy (wide raw layouts); for narrow parses the extra shuffle
-    costs more than it saves, so it is off by default.  A large table already
-    has more splits than cores and is never spread.
-    """
-    lines = spark.read.parquet(path)
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < target:
-            lines = lines.repartition(target)
-    return lines
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored line table (Parquet)."""
+    return spark.read.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,7 +36,9 @@ def scan_text_files(spark: SparkSession, directory: str, pattern: str = "*",
     ``monotonically_increasing_id`` is contiguous for one split inside its task.
     A small per-split table (file, split start, first id, row count) with a
     running sum per file gives each split its line offset; it is joined back by
-    broadcast when its size is within bounds.  ``landed_at`` is the file's
+    broadcast when its size is within bounds.  Where the splits lie depends on
+    the session and the cores at hand, so the files are read only once, into the
+    shared folder, and both steps use that copy.  ``landed_at`` is the file's
     modification time.
     """
     reader = spark.read.option("pathGlobFilter", pattern)
@@ -61,6 +50,9 @@ def scan_text_files(spark: SparkSession, directory: str, pattern: str = "*",
                    F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("row_id"),
                    F.col("value")))
+    copy = job_folder(spark, "text-lines")
+    raw.write.parquet(copy)
+    raw = spark.read.schema(raw.schema).parquet(copy)
     splits = (raw.groupBy("source_file", "split_start")
               .agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n_rows")))
     before = Window.partitionBy("source_file").orderBy("split_start") \

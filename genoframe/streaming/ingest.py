@@ -21,6 +21,8 @@ the batch boundaries, order or restarts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,10 +67,14 @@ def run_stream(stream: DataFrame, store: str, checkpoint: str, directory: str =
 
     Progress is tracked in ``checkpoint``: a restarted query resumes after the
     last committed batch, and a batch that was being written is replayed under
-    the same id, which overwrites its partial output.
+    the same id, which overwrites its partial output.  The id starts with a digest
+    of the checkpoint's path, so another checkpoint, which counts from 0 again,
+    adds to the store and replaces nothing.
     """
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, store, directory, suffix)
+        write_batch(batch, f"stream-{source}-{batch_id}", store, directory, suffix)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

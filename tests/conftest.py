@@ -27,19 +27,3 @@ def spark():
 def data_root() -> Path:
     """The folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def lines_df(spark, files: dict[str, str], landed_at: str = "2018-06-01 00:00:00"):
-    """A line table built from in-memory file texts (``name -> text``)."""
-    from pyspark.sql import functions as F
-    rows = []
-    for name, text in files.items():
-        for i, line in enumerate(text.split("\n"), start=1):
-            rows.append((name, i, line))
-    df = spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
-    return df.withColumn("landed_at", F.to_timestamp(F.lit(landed_at))).select(
-        "source_file", "line_no", "landed_at", "value")
-
-
-def write_table(df, folder: Path, name: str) -> None:
-    df.write.mode("overwrite").parquet(str(folder / f"{name}.parquet"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from genoframe.operators import gtf
 
-from conftest import lines_df
+from helpers import lines_df
 
 T = "\t"
 # Made-up gene-model lines for the test, including a comment, a repeated key,

@@ -9,7 +9,7 @@ from pathlib import Path
 from genoframe.plans import imports
 from genoframe.sources.lines import scan_text_files
 
-from conftest import lines_df
+from helpers import lines_df
 
 
 def test_scan_text_files_numbers_lines_across_splits(spark):

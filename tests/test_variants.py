@@ -9,7 +9,7 @@ from genoframe.operators import fields, rollups, vcf
 from genoframe.operators.ordering import ordered_collect, ordinal_within
 from genoframe.plans import imports
 
-from conftest import lines_df
+from helpers import lines_df
 
 T = "\t"
 HEADER = T.join(["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", "NORMAL", "TUMOR"])
