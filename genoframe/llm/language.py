@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -94,8 +95,12 @@ class LanguageModel:
             chance = np.vstack([used / used.sum(axis=0), np.zeros(len(languages))])
         return cls(languages, pieces, chance)
 
-    def scorer(self):
-        """A function from a string array to ``(best language number, its probability)`` per text."""
+    @cached_property
+    def score(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A function from a string array to ``(best language number, its probability)`` per text.
+
+        It keeps the scores of the words it has seen.
+        """
         lattice, known = PieceLattice(self.pieces), np.zeros((0, len(self.languages)))
 
         def add(words: list[bytes], before: int) -> None:
@@ -178,14 +183,17 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     ``score`` is the probability of the predicted language among the known ones.  Null texts
     and texts without letters are ``und`` with score 0, as are all texts without a model.
     """
+    # A worker process keeps a broadcast model, and so the words scored, for its next tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = model and model.scorer()
+        model = shared.value
         for part in text_slices(batches, "text", 4 << 20):
             text = part.column("text")
             if model is None:
                 lang, chance = pa.array([UNKNOWN] * len(text)), pa.array(np.zeros(len(text)))
             else:
-                best, chance = score(text)
+                best, chance = model.score(text)
                 known = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False)
                 lang = pc.if_else(known, pa.array(model.languages).take(pa.array(best)), UNKNOWN)
                 chance = pc.if_else(known, pa.array(chance), 0.0)
