@@ -2,15 +2,18 @@
 
 Two genes are linked when at least ``min_shared`` samples carry both.  Counting
 co-occurrence over every gene pair of every sample is quadratic in the genes of
-a sample, which explodes on a hypermutated sample.  Candidate pairs are instead
-found by prefix filtering, an exact method for overlap joins of sets: order
-all samples globally by how many genes they carry (rarest first) and keep, for
-a gene carried by ``n`` samples, only its ``n - min_shared + 1`` rarest samples
-(its prefix).  Two sets that share ``min_shared`` elements must share an element
-of their prefixes, so pairs meeting on a prefix sample are a complete candidate
-set.  The most prolific samples fall outside almost every prefix, which keeps
-the hot sample's group small.  Each candidate is then verified by counting its
-shared samples exactly.
+a sample.  Two exact steps avoid most pairs:
+
+* Components only need enough links to join their genes.  Each gene is first
+  paired with the most widespread gene of each of its samples, which takes one pair
+  per sample and gene.  Where those links hold, most genes already share one large
+  component, and further pairs are formed only between genes of different components.
+* Those pairs are limited by prefix filtering.  Order all samples by how many genes
+  they carry, rarest first, and keep for a gene carried by ``n`` samples only its
+  ``n - min_shared + 1`` rarest ones.  Two genes that share ``min_shared`` samples
+  must meet in one of these.
+
+Every candidate pair is verified by counting its shared samples.
 
 Components come from min-label propagation: every gene starts with its own
 name and repeatedly takes the smallest label among itself and its neighbours
@@ -27,26 +30,55 @@ from pyspark.sql import functions as F
 from .joins import broadcast_if_small, materialize
 
 
-def shared_sample_links(pairs: DataFrame, min_shared: int = 3, item: str = "gene",
-                        group: str = "sample_id") -> DataFrame:
-    """Edges ``(a, b)`` with ``a < b`` between items carried together by ``min_shared`` groups."""
-    gs = pairs.select(group, item).distinct()
-    freq = broadcast_if_small(gs.groupBy(group).agg(F.count(F.lit(1)).alias("_f")))
-    ranked = gs.join(freq, group)
+def rare_groups(pairs: DataFrame, min_shared: int, item: str, group: str) -> DataFrame:
+    """The ``(group, item)`` rows on which any two items that share ``min_shared`` groups must meet."""
+    freq = broadcast_if_small(pairs.groupBy(group).agg(F.count(F.lit(1)).alias("_f")))
     per_item = Window.partitionBy(item)
-    order = Window.partitionBy(item).orderBy("_f", group)
-    ranked = (ranked.withColumn("_n", F.count(F.lit(1)).over(per_item))
-              .withColumn("_r", F.row_number().over(order)))
-    prefix = ranked.filter((F.col("_n") >= min_shared) & (F.col("_r") <= F.col("_n") - min_shared + 1)) \
-        .select(group, item)
-    a, b = prefix.alias("a"), prefix.alias("b")
-    candidates = (a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"a.{item}") < F.col(f"b.{item}")))
-                  .select(F.col(f"a.{item}").alias("a"), F.col(f"b.{item}").alias("b")).distinct())
-    left = gs.select(F.col(item).alias("a"), F.col(group).alias("_g"))
-    right = gs.select(F.col(item).alias("b"), F.col(group).alias("_g"))
-    shared = candidates.join(left, "a").join(right, ["b", "_g"])
-    return (shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
-            .filter(F.col("n_shared") >= min_shared).select("a", "b"))
+    ranked = (pairs.join(freq, group).withColumn("_n", F.count(F.lit(1)).over(per_item))
+              .withColumn("_r", F.row_number().over(per_item.orderBy("_f", group))))
+    return (ranked.filter((F.col("_n") >= min_shared) & (F.col("_r") <= F.col("_n") - min_shared + 1))
+            .select(group, item))
+
+
+def verified_links(candidates: DataFrame, pairs: DataFrame, min_shared: int, item: str, group: str) -> DataFrame:
+    """The candidate pairs ``(a, b)`` whose items share at least ``min_shared`` groups."""
+    left = pairs.select(F.col(item).alias("a"), F.col(group).alias("_g"))
+    right = pairs.select(F.col(item).alias("b"), F.col(group).alias("_g"))
+    return (candidates.join(left, "a").join(right, ["b", "_g"]).groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("n_shared")).filter(F.col("n_shared") >= min_shared).select("a", "b"))
+
+
+def hub_candidates(pairs: DataFrame, min_shared: int, item: str, group: str) -> DataFrame:
+    """Pairs of each item with the most widespread item of each of its groups."""
+    spread = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_shared)
+    often = pairs.join(spread, item)
+    hubs = often.groupBy(group).agg(F.max_by(item, F.struct("_n", item)).alias("b"))
+    return often.join(hubs, group).filter(F.col(item) != F.col("b")).select(F.col(item).alias("a"), "b").distinct()
+
+
+def candidates_between(pairs: DataFrame, components: DataFrame, min_shared: int, item: str, group: str) -> DataFrame:
+    """Pairs that may be linked and lie in different components.
+
+    One side is always outside the largest component, so its items are never paired with each other.
+    """
+    largest = components.orderBy(F.desc("component_size"), "component").limit(1).select(F.col("component").alias("_largest"))
+    placed = materialize(rare_groups(pairs, min_shared, item, group).join(components.select(item, "component"), item)
+                         .join(F.broadcast(largest), F.col("component") == F.col("_largest"), "left"))
+    a = placed.filter(F.col("_largest").isNull()).select(group, F.col(item).alias("a"), F.col("component").alias("_ca"))
+    b = placed.select(group, F.col(item).alias("b"), F.col("component").alias("_cb"), "_largest")
+    return (a.join(b, group).filter(F.col("_largest").isNotNull() | (F.col("_ca") < F.col("_cb")))
+            .select("a", "b").distinct())
+
+
+def shared_group_components(pairs: DataFrame, min_shared: int = 3, item: str = "gene",
+                            group: str = "sample_id") -> DataFrame:
+    """Components of the items linked by ``min_shared`` common groups: ``item, component, component_size``."""
+    pairs = materialize(pairs.select(group, item).distinct())
+    first = verified_links(hub_candidates(pairs, min_shared, item, group), pairs, min_shared, item, group)
+    found = materialize(connected_components(pairs.select(item), first, item))
+    more = verified_links(candidates_between(pairs, found, min_shared, item, group), pairs, min_shared, item, group)
+    joined = found.filter(F.col(item) != F.col("component")).select(F.col(item).alias("a"), F.col("component").alias("b"))
+    return connected_components(pairs.select(item), joined.unionByName(more), item)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "gene") -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cohort, vcf
-from ..operators.joins import materialize
 from .variants import (EFFECT_ENTRY_VIEW_SQL, LOF_ENTRY_VIEW_SQL, RECORD_VIEW_SQL, TUMOR_DEPTHS_VIEW_SQL,
                        consensus_df, effect_rows_df, first_effect_columns, info_flag_sql, info_int_sql,
                        info_double_sql, info_value_sql, records, samples, site, text_double_sql,
@@ -284,11 +283,9 @@ def approx_cohort_distinct_sites(spark: SparkSession, data_dir: str, rsd: float
 
 def gene_comutation_components(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Connected components of genes linked when ``min_shared`` samples carry consensus variants in both."""
-    from ..operators.graph import connected_components, shared_sample_links
+    from ..operators.graph import shared_group_components
     pairs = sample_gene_pairs_df(spark, data_dir).filter(F.col("gene") != "").select("sample_id", "gene")
-    pairs = materialize(pairs)
-    edges = shared_sample_links(pairs, min_shared)
-    return connected_components(pairs.select("gene"), edges)
+    return shared_group_components(pairs, min_shared)
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for some of the

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from genoframe.operators.graph import connected_components, shared_sample_links
+from genoframe.operators.graph import candidates_between, connected_components, hub_candidates, shared_group_components, verified_links
 
 
 def brute(pairs, k):
@@ -44,8 +44,19 @@ def test_links_and_components_match_brute_force(spark):
         pairs.append((f"R{rng.randrange(12)}", rng.choice(genes)))
     pairs += pairs[:20]
     df = spark.createDataFrame(pairs, "sample_id string, gene string")
-    want_edges, want_comp = brute(pairs, 3)
-    edges = shared_sample_links(df, 3)
-    assert {(r["a"], r["b"]) for r in edges.collect()} == want_edges
-    comps = connected_components(df.select("gene"), edges).collect()
+    want_comp = brute(pairs, 3)[1]
+    comps = shared_group_components(df, 3).collect()
     assert {r["gene"]: (r["component"], r["component_size"]) for r in comps} == want_comp
+
+
+def test_few_candidates_in_a_large_cohort(spark):
+    rng = random.Random(6)
+    pairs = [(f"S{s:03d}", f"G{g:03d}") for s in range(150) for g in rng.sample(range(200), 60)]
+    pairs += [(f"S{s:03d}", "LONELY" + str(s % 50)) for s in range(150)]
+    df = spark.createDataFrame(pairs, "sample_id string, gene string")
+    names = (3, "gene", "sample_id")
+    hubs = hub_candidates(df, *names)
+    found = connected_components(df.select("gene"), verified_links(hubs, df, *names), "gene")
+    assert hubs.count() + candidates_between(df, found, *names).count() < len(pairs) * 2
+    comps = shared_group_components(df, 3).collect()
+    assert {r["gene"]: (r["component"], r["component_size"]) for r in comps} == brute(pairs, 3)[1]
