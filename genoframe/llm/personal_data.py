@@ -212,5 +212,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(column: str):
         return F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    counts = [F.size(F.filter("strict", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("strict").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    def count(kind: str):
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined("strict").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from genoframe.llm.personal_data import find, learn, luhn, redact, strict_spans
+from genoframe.llm.personal_data import KINDS, document_personal_data, find, learn, luhn, redact, strict_spans
 
 
 def plain(text):
@@ -47,3 +48,15 @@ def test_learned_spans_and_redaction(spark):
     assert clean[1000] == "call [PHONE] [CARD] now" and clean[1001] is None and clean[None] == "[EMAIL]"
     empty = docs.limit(0)
     assert find(empty, learn(empty)).collect() == []
+
+
+def test_counts_and_digest_of_each_document(spark, tmp_path):
+    texts = ["a@b.cd, then 10.0.0.1 and +1 (555) 010-0199", "card 4111 1111 1111 1111, x@y.org x@z.org", "", None, "none"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        want = plain(text or "")
+        joined = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in want)
+        assert [found[i][f"n_{kind}"] for kind in KINDS] == [sum(k == n for k, *_ in want) for n in range(4)]
+        assert found[i]["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest() and found[i]["spans"] == joined
