@@ -154,7 +154,7 @@ def gtf_feature_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exon_length_report(spark: SparkSession, data_dir: str, preview_rows: int = 20,
-                       show: bool = False) -> DataFrame:
+                       show: bool = True) -> DataFrame:
     """The exon-length analysis on the stored features table: preview and five statistics."""
     target = job_folder(spark, "features")
     import_features(gtf_lines(spark, data_dir), target)
