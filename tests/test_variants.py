@@ -127,8 +127,7 @@ def test_ordinals_and_documents(inputs):
     got = sorted((r["gene"], r["label"], r["pos"], r["ENSG"]) for r in ords)
     assert got == [("", "#1", 500, "."), ("AC12", "#1", 400, "ENSG03"),
                    ("GENEA", "#1", 100, "."), ("GENEA", "#2", 300, ".")]
-    docs = rollups.nest_documents(rollups.document_entries(imports.nested_entries(inputs),
-                                                           imports.document_samples(inputs)))
+    docs = rollups.nest_documents(imports.nested_entries(inputs), imports.document_samples(inputs), bits=2)
     summary = {r["source_file"]: r for r in imports.document_summary(docs).collect()}
     assert len(summary) == 3
     assert summary["vcf/s3.vcf"]["n_entries"] == 0 and summary["vcf/s3.vcf"]["max_ordinal"] == 0
