@@ -2,9 +2,8 @@
 
 Input is a line table (``source_file, line_no, landed_at, value``).  A row that
 repeats another's ``(source_file, line_no)`` is a copy of it (a file listed
-twice), so every record-level result is de-duplicated with ``distinct`` after
-projecting to the parsed columns it needs: only those narrow columns are
-shuffled, never the whole line table.
+twice).  Files with copies are found from these two columns, and only their lines are
+shuffled to drop the copies; all other lines are parsed where they are read.
 
 Column builders (``site_columns``, ``info_columns`` ...) return expressions over
 the ``fields`` array (the record split on tabs) and the ``info`` key/value
@@ -133,6 +132,15 @@ def attach_sample(df: DataFrame, samples: DataFrame, pick: str = "first",
 
 # ---------------------------------------------------------------- records
 
+def single_lines(inputs: DataFrame) -> DataFrame:
+    """``inputs`` with each line once; only lines of files that repeat some are shuffled."""
+    counts = inputs.groupBy("source_file", "line_no").count()
+    repeating = broadcast_if_small(counts.filter("count > 1").select("source_file").distinct())
+    once = inputs.join(repeating, "source_file", "left_anti")
+    copies = inputs.join(repeating, "source_file", "left_semi")
+    return once.unionByName(copies.dropDuplicates(["source_file", "line_no"]))
+
+
 def record_lines(inputs: DataFrame) -> DataFrame:
     """Record lines with their tab-split ``fields``: not empty, not a header."""
     return (inputs.filter(is_record())
@@ -292,7 +300,5 @@ def parse_records(inputs: DataFrame, *columns: Column) -> DataFrame:
     """Record rows with ``source_file, line_no`` plus ``columns``, each line once.
 
     ``columns`` may use the decoded parts of :func:`parsed_records`.
-    De-duplication runs after the projection, so repeated lines cost only the
-    selected columns.
     """
-    return parsed_records(inputs).select("source_file", "line_no", *columns).distinct()
+    return parsed_records(single_lines(inputs)).select("source_file", "line_no", *columns)
