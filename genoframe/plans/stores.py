@@ -14,9 +14,6 @@ from ..streaming import ingest
 from .gene_models import load_features
 from .variants import consensus_df, site, vcf_inputs
 
-ANN_COLUMNS = ["allele", "effect", "impact", "gene", "gene_id", "feature_type", "feature_id",
-               "biotype", "rank", "hgvs_c", "hgvs_p", "cdna_pos", "cdna_len", "cds_pos",
-               "cds_len", "aa_pos", "aa_len", "distance", "errors"]
 GENOTYPE_COLUMNS = ["gt", "ad_ref", "ad_alt", "ar", "dp"]
 
 
@@ -32,7 +29,7 @@ def typed_effect_rows(inputs: DataFrame) -> DataFrame:
     keep = [c for c in recs.columns if c not in ("normal", "tumor", "ann")]
     return recs.select(*keep, *flat, F.posexplode_outer("ann").alias("ann_index", "a")) \
         .select(*keep, *names, F.col("ann_index").cast("int"),
-                *[F.col("a")[c].alias(c) for c in ANN_COLUMNS])
+                *[F.col("a")[c].alias(c) for c in vcf.ANN_FIELDS])
 
 
 def write_variant_table(rows: DataFrame, target: str, mode: str = "append") -> None:
@@ -67,13 +64,12 @@ def cohort_variant_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_deliveries(lines: DataFrame, store: str, batch_id: str | None = None) -> DataFrame:
     """Merge landed VCF lines into the variant store; the records of each sample's latest delivery.
 
-    Without a batch id every merge adds a batch of its own and leaves earlier ones
-    as they are.  Rerunning with the same input and batch id rewrites that batch and
-    yields the same rows; deliveries merged in any order give the same result.
+    Without a batch id every merge adds a batch of its own.  Rerunning with the same
+    input and batch id rewrites that batch and yields the same rows; deliveries merged in
+    any order give the same result.
     """
     ingest.write_batch(lines, batch_id or f"merge-{uuid.uuid4().hex}", store)
-    cur = ingest.current_records(lines.sparkSession, store)
-    return cur.select("sample_key", "source_file", "line_no", "chrom", "pos", "ref", "alt", "callers_count")
+    return ingest.current_records(lines.sparkSession, store)
 
 
 def sample_redelivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Stores keep earlier merges, report only their own run, and read text files without losing lines."""
+"""Stores keep earlier merges, hold each sample's latest delivery, and report only their own run."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from helpers import lines_df
 
 from genoframe.operators import vcf
 from genoframe.plans import imports, stores
 from genoframe.sources.lines import scan_text_files
+from genoframe.streaming import ingest
 
 
 def vcf_text(sample: str, position: int) -> str:
@@ -23,6 +26,97 @@ def test_merges_add_up(spark, tmp_path):
     assert sorted(r["pos"] for r in both.collect()) == [10, 20]
 
 
+def landed(spark, name: str, text: str, day: int):
+    return lines_df(spark, {name: text}, f"2018-06-{day:02d} 00:00:00")
+
+
+def test_a_redelivery_replaces_the_stored_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+    stores.merge_deliveries(landed(spark, "vcf/a.vcf", vcf_text("A_1_1_B", 10), 1), store)
+    stores.merge_deliveries(landed(spark, "vcf/b.vcf", vcf_text("B_1_1_B", 20), 1), store)
+    late = stores.merge_deliveries(landed(spark, "vcf/a.rerun.vcf", vcf_text("A_1_1_B", 11), 3), store)
+    assert sorted(r["pos"] for r in late.collect()) == [11, 20]
+    stored = spark.read.parquet(f"{store}/current").filter("line_no is not null")
+    assert sorted(r["pos"] for r in stored.collect()) == [11, 20]
+    older = stores.merge_deliveries(landed(spark, "vcf/a.old.vcf", vcf_text("A_1_1_B", 12), 2), store)
+    assert sorted(r["pos"] for r in older.collect()) == [11, 20]
+
+
+def test_a_header_that_lands_last_names_the_sample(spark, tmp_path):
+    store = str(tmp_path / "store")
+    first = landed(spark, "vcf/a.vcf", vcf_text("A_1_1_B", 10), 1)
+    again = landed(spark, "vcf/a.rerun.vcf", vcf_text("A_1_1_B", 11), 2)
+    stores.merge_deliveries(first, store)
+    # Without its header the newer file counts as a sample of its own.
+    without = stores.merge_deliveries(again.filter("line_no > 2"), store)
+    assert sorted((r["sample_key"], r["pos"]) for r in without.collect()) == [("A_1_1_B", 10), ("vcf/a.rerun.vcf", 11)]
+    named = stores.merge_deliveries(again.filter("line_no <= 2"), store)
+    assert [(r["sample_key"], r["pos"]) for r in named.collect()] == [("A_1_1_B", 11)]
+    counts = ingest.sample_record_counts(spark, store).collect()
+    assert [tuple(r) for r in counts] == [("A_1_1_B", 2, 2)]
+
+
+def test_streams_with_new_checkpoints_add_to_the_store(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    for i, name in enumerate(("A_1_1_B", "B_1_1_B")):
+        lines = landed(spark, f"vcf/{name}.vcf", vcf_text(name, i), 1)
+        lines.write.parquet(f"{landing}-{i}")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{landing}-{i}")
+        ingest.run_stream(stream, store, str(tmp_path / f"checkpoint-{i}")).awaitTermination()
+    assert sorted(r["pos"] for r in ingest.current_records(spark, store).collect()) == [0, 1]
+    assert sorted((r["gene"], r["effect"]) for r in ingest.effect_rows(spark, store).collect()) \
+        == [("G1", "missense_variant")] * 2
+
+
+def test_folders_of_files_are_imported_and_looked_up(spark, tmp_path):
+    folder = tmp_path / "vcf"
+    folder.mkdir()
+    # Made-up files: two of one sample, one of another and one that is no input.
+    for name, sample, position in (("a.vcf", "0012", 10), ("b.vcf", "0012", 20), ("c.vcf", "0034", 30), ("d.txt", "0012", 40)):
+        (folder / name).write_text(vcf_text(sample, position))
+    sample = "0012_T1"
+    for fmt in ("parquet", "json"):
+        target = str(tmp_path / f"records-{fmt}")
+        summary = imports.import_vcf_folder(spark, str(folder), target, fmt=fmt).collect()
+        assert sorted(r["source_file"][-5:] for r in summary) == ["a.vcf", "b.vcf", "c.vcf"]
+        assert {(r["n_gene_records"], r["n_effect_rows"]) for r in summary} == {(1, 1)}
+        found = imports.stored_variants(imports.read_gene_records(spark, target, fmt), sample).collect()
+        assert sorted(tuple(r)[1:] for r in found) == [(3, 0, "10", "T", "missense_variant", "."),
+                                                       (3, 0, "20", "T", "missense_variant", ".")]
+        docs = imports.import_vcf_folder(spark, str(folder), str(tmp_path / f"docs-{fmt}"), "documents", fmt=fmt)
+        assert sorted(tuple(r)[1:] for r in docs.collect()) == [("0012_T1", 1, 1, 1)] * 2 + [("0034_T1", 1, 1, 1)]
+
+
+def test_lookup_takes_the_smallest_of_equally_frequent_genes(spark, tmp_path):
+    def record(position: int, *genes: str) -> str:
+        entries = ",".join(f"T|stop_gained|HIGH|{g}|E" for g in genes)
+        return f"1\t{position}\t.\tA\tT\t.\tPASS\tANN={entries}"
+    head = '##SnpEffCmd="SnpEff db /data/N-A_1_1_B_T1 out"'
+    inputs = vcf.input_lines(lines_df(spark, {
+        "vcf/a.vcf": "\n".join([head, record(5, "G2", "G.1"), record(6, "G3")]),
+        "vcf/b.vcf": "\n".join([head, record(7, "G1", "G2")])}))
+    target = str(tmp_path / "records")
+    imports.import_vcf_gene_records(inputs, target)
+    records = imports.read_gene_records(spark, target)
+    found = imports.stored_variants(records, "A_1_1_B")
+    assert sorted((r["source_file"], r["line_no"], r["ann_index"], r["POS"]) for r in found.collect()) \
+        == [("vcf/a.vcf", 2, 1, "5"), ("vcf/b.vcf", 2, 0, "7")]
+    assert [r["POS"] for r in imports.stored_variants(records, "A_1_1_B", "G3").collect()] == ["6"]
+    assert imports.stored_variants(records, "absent").count() == 0
+
+
+def test_replacing_documents_leaves_other_files(spark, tmp_path):
+    target = str(tmp_path / "docs")
+    def load(files: dict, mode: str):
+        return imports.import_vcf_documents(vcf.input_lines(lines_df(spark, files)), target, mode).count()
+    assert load({"vcf/a.vcf": vcf_text("A", 1), "vcf/b.vcf": vcf_text("B", 2)}, "append") == 2
+    assert load({"vcf/b.vcf": vcf_text("B", 3)}, "replace") == 1
+    stored = spark.read.parquet(target).select("source_file", F.explode("genes").alias("gene", "entries")) \
+        .select("source_file", F.explode("entries").alias("label", "entry"))
+    assert sorted((r["source_file"], r["entry"]["snvs"]["POS"]) for r in stored.collect()) \
+        == [("vcf/a.vcf", "1"), ("vcf/b.vcf", "3")]
+
+
 def test_import_reports_its_own_run_and_keeps_digit_ids(spark, tmp_path):
     inputs = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": vcf_text("0012", 10)}))
     for folder, load in (("records", imports.import_vcf_gene_records), ("documents", imports.import_vcf_documents)):
