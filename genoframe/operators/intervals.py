@@ -24,7 +24,7 @@ DEFAULT_BIN = 100_000
 def point_in_interval(points: DataFrame, intervals: DataFrame, *,
                       point_chrom: str = "chrom", point_pos: str = "pos",
                       chrom: str = "SEQNAME", start: str = "START", end: str = "END",
-                      bin_size: int = DEFAULT_BIN, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                      bin_size: int = DEFAULT_BIN) -> DataFrame:
     """Pairs of points and closed intervals [start, end] on the same chromosome that contain them.
 
     Points need non-NULL ``point_pos``; intervals need ``start <= end``.  Output
@@ -36,7 +36,7 @@ def point_in_interval(points: DataFrame, intervals: DataFrame, *,
                            & (F.col(start) <= F.col(end)))
     ivs = ivs.withColumn("_bin", F.explode(F.sequence(
         F.floor(F.col(start) / bin_size).cast("bigint"), F.floor(F.col(end) / bin_size).cast("bigint"))))
-    ivs = broadcast_if_small(ivs, max_broadcast_rows)
+    ivs = broadcast_if_small(ivs)
     joined = pts.join(ivs, (pts[point_chrom] == ivs[chrom]) & (pts["_bin"] == ivs["_bin"]))
     return joined.filter((F.col(point_pos) >= F.col(start)) & (F.col(point_pos) <= F.col(end))) \
         .drop(pts["_bin"]).drop(ivs["_bin"])

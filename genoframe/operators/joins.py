@@ -4,7 +4,7 @@ Dimension tables here (one row per input file or per split) grow with the
 number of files, not with the lines, but a cohort can still hold very many
 files.  ``broadcast_if_small`` materialises such a table once, with a reliable
 checkpoint in the configured checkpoint folder (this also cuts its lineage),
-counts it, and hints a broadcast only below a row bound.  Above it the join
+measures it, and hints a broadcast only below a size in bytes.  Above it the join
 stays a shuffle join, which adaptive execution may still convert at runtime.
 """
 
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Up to this many dimension rows (one short row per file or split) are
-# broadcast: about 2 million rows of ~100 bytes, ~200 MB in executor memory.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Text size of the largest table that is copied to every executor.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -26,9 +25,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df``; return it with a broadcast hint when it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialise ``df``; return it with a broadcast hint when its rows take at most ``max_bytes`` as text."""
     df = materialize(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -267,7 +267,7 @@ def transition_transversion_ratio(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_sites_per_gene(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct sites per annotated gene (mergeable, fixed memory)."""
-    rows = effect_rows_df(spark, data_dir, ["gene"]).filter(
+    rows = effect_rows_df(spark, data_dir, ["gene"], pick=None).filter(
         F.col("gene").isNotNull() & F.col("pos").isNotNull())
     return rows.groupBy("gene").agg(
         F.approx_count_distinct(F.struct("chrom", "pos", "ref", "alt"), rsd).cast("double").alias("approx_sites"))

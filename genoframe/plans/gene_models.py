@@ -115,9 +115,7 @@ def quarantine_gtf_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     bad = classified.filter(F.col("reason").isNotNull()) \
         .select("source_file", "line_no", "reason", "value")
     write_quarantine(bad, quarantine_path)
-    good = lines.join(classified.filter(~F.col("skipped") & F.col("reason").isNull())
-                      .select("source_file", "line_no"), ["source_file", "line_no"], "left_semi")
-    return gtf.features(good)
+    return gtf.features(classified.filter(~F.col("skipped") & F.col("reason").isNull()))
 
 
 def gtf_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

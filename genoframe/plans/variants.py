@@ -109,11 +109,14 @@ def vcf_damage_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(spark, data_dir, *vcf.damage_columns(), pick=None)
 
 
-def effect_rows_df(spark: SparkSession, data_dir: str, ann_fields=None, extra=()) -> DataFrame:
-    """One row per annotation (records without ANN kept once, with NULL annotation)."""
+def effect_rows_df(spark: SparkSession, data_dir: str, ann_fields=None, pick: str | None = "first") -> DataFrame:
+    """One row per annotation (records without ANN kept once, with NULL annotation).
+
+    Rows are tagged with the file's sample id unless ``pick`` is None.
+    """
     ann_fields = ann_fields or ANN_NARROW
     recs = records(spark, data_dir, *site("chrom", "pos", "ref", "alt"), vcf.callers_count(),
-                   vcf.ann_array(ann_fields).alias("ann"), *extra)
+                   vcf.ann_array(ann_fields).alias("ann"), pick=pick)
     keep = [c for c in recs.columns if c != "ann"]
     return recs.select(*keep, F.posexplode_outer("ann").alias("ann_index", "a")) \
         .select(*keep, F.col("ann_index").cast("int"), *[F.col("a")[f].alias(f) for f in ann_fields])

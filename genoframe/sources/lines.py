@@ -28,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_text_files(spark: SparkSession, directory: str, pattern: str = "*",
-                    recursive: bool = False, max_split_rows: int = 5_000_000) -> DataFrame:
+                    recursive: bool = False) -> DataFrame:
     """Read text files into a line table with dense, 1-based line numbers.
 
     The text reader gives no line number, and a large file is read as several
@@ -58,8 +58,7 @@ def scan_text_files(spark: SparkSession, directory: str, pattern: str = "*",
     before = Window.partitionBy("source_file").orderBy("split_start") \
         .rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n_rows").over(before), F.lit(0)))
-    splits = broadcast_if_small(splits.select("source_file", "split_start", "first_id", "offset"),
-                                max_split_rows)
+    splits = broadcast_if_small(splits.select("source_file", "split_start", "first_id", "offset"))
     return (raw.join(splits, ["source_file", "split_start"])
             .select("source_file",
                     (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
