@@ -62,6 +62,12 @@ def test_summary(feats):
     assert e["stddev_length"] == pytest.approx(212.1320, abs=1e-4)
 
 
+def test_quantile_estimates_stay_within_their_rank_error(spark):
+    lengths = spark.range(100_000).select(F.col("id").cast("int").alias("LENGTH"))
+    for r in gtf.approx_quantiles(lengths, accuracy=1000).collect():
+        assert abs(r["approx_length"] - r["q"] * 100_000) <= 100
+
+
 def test_empty_and_single_summary(spark, feats):
     none = gtf.length_summary(feats.filter(F.lit(False)).withColumn("LENGTH", F.lit(1))).first()
     assert none["n"] == 0 and none["mean_length"] is None
