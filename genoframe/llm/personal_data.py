@@ -2,12 +2,17 @@
 
 Strict patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their usual form, and these are always reported.  They miss data that touches other
-digits, such as a phone number followed by a card number.  So loose patterns propose
-more spans, which may overlap, and boosted trees judge each by its format and by the
-characters around it.  The trees learn from a bounded sample of texts: a candidate
-that a strict pattern confirms is a case of personal data, and one that touches none
-is not.  For each kind, the threshold is the lowest one of at least a half that
-reaches the wanted precision on documents kept out of the fit.
+digits, such as a phone number followed by a card number, and data written in another
+way, such as ``(415) 555-0132`` or ``jane [at] example [dot] com``.  So loose patterns
+propose more spans, which may overlap, and boosted trees judge each by its format and by
+the characters around it.
+
+The trees learn from a bounded sample of texts.  Cases of personal data are the candidates
+that a strict pattern confirms, and the same data written in other ways at the same place.
+Cases of other text are malformed candidates, and confirmed data that was spoilt.  A
+well-formed candidate without a strict match may be either, so nothing is learned from it.
+For each kind, the threshold is the lowest one of at least a half that reaches the wanted
+precision on documents kept out of the fit.
 """
 
 from __future__ import annotations
@@ -37,6 +42,9 @@ _LOOSE = {
     2: re.compile(r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{1,3})?(?![0-9])"),
     3: re.compile(r"(?<![0-9])\+?(?:[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"),
 }
+# Grouped digits, or an unbroken run that can be dialled; other unbroken runs are more often ids or times.
+_PHONE_FORM = re.compile(r"\+.*|(?:[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
+                         r"|1?[2-9][0-9]{2}[2-9][0-9]{6}")
 
 
 def _digits(text: str) -> str:
@@ -79,6 +87,51 @@ def loose_spans(text: str) -> list[Span]:
     return [(kind, *m.span()) for kind, pattern in _LOOSE.items() for m in pattern.finditer(text)]
 
 
+def _usual_form(kind: int, found: str) -> bool:
+    """Whether people write such data in this form; an address ends in letters."""
+    if kind == 0:
+        return re.search(r"[A-Za-z]{2}$", found) is not None
+    return _PHONE_FORM.fullmatch(found) is not None if kind == 3 else _valid(kind, found)
+
+
+def _well_formed(text: str, span: Span) -> bool:
+    """Whether a candidate may be personal data: in a usual form and, for phone numbers, no part of a longer name."""
+    kind, start, end = span
+    inside = kind == 3 and (re.match(r"[\w=#/]", text[max(0, start - 1):start]) or re.match(r"\w", text[end:end + 1]))
+    return not inside and _usual_form(kind, text[start:end])
+
+
+def _rewritten(kind: int, found: str) -> Iterator[tuple[str, bool]]:
+    """Other ways to write confirmed data (true), and similar text that is no such data (false)."""
+    digits = _digits(found)
+    if kind == 0:
+        name, domain = found.split("@")
+        for at, dot in ((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."), (" [at] ", ".")):
+            yield name + at + domain.replace(".", dot), True
+        yield from ((f"{name}{at}{len(name)}.{len(found)}", False) for at in (" [at] ", "(at)"))
+    elif kind == 1:
+        yield f"{found[:found.rindex('.')]}.{300 + int(digits[-2:])}", False
+    elif kind == 2:
+        yield found[:-1] + str((int(found[-1]) + 1) % 10), False
+    elif len(digits) >= 10:
+        groups = digits[-10:-7], digits[-7:-4], digits[-4:]
+        ways = [found.lstrip("+"), "({}) {}-{}".format(*groups), *(sign.join(groups) for sign in ("-", ".", " ", ""))]
+        yield from ((way, True) for way in ways if _usual_form(kind, way))
+        yield from ((way, False) for way in (f"a{digits[-10:]}f", f"1{digits[-9:]}"))
+
+
+def _lessons(text: str, span: Span) -> Iterator[tuple[bool, list[float]]]:
+    """``(real, features)`` of confirmed data and of what it is rewritten to, at the same place in the text."""
+    kind, start, end = span
+    yield True, describe(text, span)
+    before, after = text[max(0, start - 12):start], text[end:end + 12]
+    for new, real in _rewritten(kind, text[start:end]):
+        changed = before + new + after
+        for other in _LOOSE[kind].finditer(changed):
+            if len(before) <= other.start() and other.end() <= len(before + new):
+                yield real, describe(changed, (kind, *other.span()))
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format and surroundings of a candidate."""
     kind, start, end = span
@@ -87,8 +140,8 @@ def describe(text: str, span: Span) -> list[float]:
     return [kind, len(found), len(digits), luhn(digits) if digits else 0, len(set(digits)), found.count("."), found.count("-"),
             found.count(" "), found.startswith("+"), "(" in found, "@" in found,
             max([int(p) for p in re.findall(r"[0-9]{1,4}", found)] or [0]),
-            before[-1:].isalnum() or before[-1:] in ("_", "="), after[:1].isalnum() or after[:1] == "_",
-            sum(c in "=\"':/\\{}<>" for c in before + after)]
+            before[-1:].isalnum() or before[-1:] in ("_", "=", "#", "/"), after[:1].isalnum() or after[:1] == "_",
+            sum(c in "=\"':/\\{}<>" for c in before + after), _usual_form(kind, found)]
 
 
 class Detector:
@@ -131,8 +184,9 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col
                 strict = strict_spans(text)
                 for span in loose_spans(text):
                     touched = [s for s in strict if s[1] < span[2] and span[1] < s[2]]
-                    if span in touched or not touched:
-                        out.append((draw % 4 == 0, span in touched, [float(x) for x in describe(text, span)]))
+                    cases = (_lessons(text, span) if span in touched else
+                             [] if touched or _well_formed(text, span) else [(False, describe(text, span))])
+                    out += [(draw % 4 == 0, real, [float(x) for x in features]) for real, features in cases]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.bool_(), pa.bool_(), pa.list_(pa.float64())))],
                 ["aside", "real", "features"])

@@ -50,6 +50,24 @@ def test_learned_spans_and_redaction(spark):
     assert find(empty, learn(empty)).collect() == []
 
 
+def test_other_ways_of_writing(spark):
+    """They are found however many of them the texts hold, and similar text is left alone."""
+    rng = random.Random(5)
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(0, 9999):04d}"
+    rows = [f"words +1 {phone()} and x.{i}@mail.example.com from 10.2.3.{i % 250} on" for i in range(300)]
+    rows += [f"words {phone()} and jane.{i} [at] example [dot] com on" for i in range(600)]
+    cases = {"call (415) 555-0132 now": "call [PHONE] now", "call 415-555-0132.": "call [PHONE].",
+             "or 415.555.0132 or 1 415 555 0132, 4155550132": "or [PHONE] or [PHONE], [PHONE]",
+             "to jane [at] example [dot] com, joe(at)example.org": "to [EMAIL], [EMAIL]",
+             "at 1712345678 id=4155550132 ab4155550132cd 300.1.2.999": None, "sold 5 (at) 3.20 each": None,
+             "no 4111111111111112 here": None}
+    docs = spark.createDataFrame(list(enumerate([*rows, *cases])), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, learn(docs)).collect()}
+    for i, (text, want) in enumerate(cases.items(), len(rows)):
+        assert clean[i] == (want or text)
+    assert all(clean[i] == "words [PHONE] and [EMAIL] on" for i in range(300, 900))
+
+
 def test_counts_and_digest_of_each_document(spark, tmp_path):
     texts = ["a@b.cd, then 10.0.0.1 and +1 (555) 010-0199", "card 4111 1111 1111 1111, x@y.org x@z.org", "", None, "none"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
