@@ -30,12 +30,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return _counted(personal_data.redact(docs, personal_data.learn(docs)))
+    clean = personal_data.redact(docs, personal_data.learn(docs))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks for."""
-    return _counted(source_mix.training_order(source_mix.mix(docs, carry=True)))
+    return source_mix.training_order(source_mix.mix(docs, carry=True))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +44,6 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return byte_bpe.encode(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
 STAGES = [
     ("quality", keep_good_text),
     ("near_duplicates", keep_one_of_each_group),

@@ -92,18 +92,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ramps: tuple[fl
                          *(["document"] if carry else []))
 
 
-def training_order(mixed: DataFrame, text_col: str = "text") -> DataFrame:
+def training_order(mixed: DataFrame) -> DataFrame:
     """The documents of a mix made with ``carry``, once per use, in training order, with their own columns.
 
-    A document taken in part ends after the words taken.
+    No text is cut: a document taken in part is used whole if at least half of it was
+    taken and left out otherwise, whichever ends nearer to its source's target.
     """
-    columns = mixed.schema["document"].dataType.names
-    used = mixed.select("document", "size", F.explode("uses").alias("use"))
-    words = F.split(F.col("document")[text_col].cast("string"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = F.when(F.col("use.words") < F.col("size"), F.concat_ws("", F.slice(words, F.lit(1), F.col("use.words").cast("int"))))
-    return (used.orderBy("use.position", F.xxhash64("document"))
-            .select(*(F.coalesce(part, F.col("document")[c]).alias(c) if c == text_col else F.col("document")[c].alias(c)
-                      for c in columns)))
+    used = (mixed.select("document", "size", F.explode("uses").alias("use"))
+            .filter(2 * F.col("use.words") >= F.col("size")))
+    return used.orderBy("use.position", F.xxhash64("document")).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,24 @@ def test_mix(spark):
     assert all(abs(taken[s] - want[s]) <= 0.5 for s in want)
     ordered = training_order(mixed)
     assert ordered.columns == df.columns
-    words = defaultdict(int)
+    words, whole, last = defaultdict(int), {r[1] for r in rows}, defaultdict(int)
     for r in ordered.collect():
+        assert r["text"] in whole
         words[r["source"]] += len(r["text"].split())
-    assert all(words[s] == taken[s] for s in want)
+    for r in mixed.collect():
+        for use in r["uses"]:
+            if use["words"] < r["size"]:        # the one document that its source's target ends in
+                assert r["document"]["source"] not in last
+                last[r["document"]["source"]] = r["size"] - use["words"] if 2 * use["words"] >= r["size"] else -use["words"]
+    assert last and all(words[s] == taken[s] + last[s] for s in want)
+
+
+def test_long_documents_stay_whole(spark):
+    docs = spark.createDataFrame([(1, "a b c " * 1000, "x"), (2, "d e " * 500, "y"), (3, "f " * 3000, "z")], "doc_id long, text string, source string")
+    texts = {r["text"] for r in docs.collect()}
+    mixed = mix(docs, carry=True)
+    assert any(0 < u["words"] < r["size"] for r in mixed.collect() for u in r["uses"])
+    assert {r["text"] for r in training_order(mixed).collect()} <= texts
 
 
 def test_empty_table(spark):
