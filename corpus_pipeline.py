@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_bpe.encode(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    """Token ids of every document, and the bytes that they decode to."""
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return byte_bpe.decode(byte_bpe.encode(docs, path), path)
 
 
 STAGES = [
@@ -54,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token ids of the training corpus made from the documents table."""
+    """Token ids and decoded bytes of the training corpus made from the documents table."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         path = job_folder(spark, f"corpus-{name}")

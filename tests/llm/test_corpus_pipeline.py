@@ -24,6 +24,7 @@ def test_stages(spark, data_root, tmp_path):
     assert texts.str.contains("@mail").any() and not kept["personal_data"].text.str.contains(re.compile(r"\w@mail\d")).any()
     assert kept["source_mix"].doc_id.value_counts().max() <= 3
     assert len(kept["tokens"]) == len(kept["source_mix"]) and kept["tokens"].ids.map(len).min() > 0
+    assert sorted(bytes(text).decode() for text in kept["tokens"].decoded) == sorted(kept["source_mix"].text)
 
 
 def test_empty_documents(spark, data_root):
