@@ -18,14 +18,23 @@ from genoframe.session import job_folder
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.labelled_quality(spark, data_dir, docs)
-    return docs.join(scored.filter("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.filter(quality.text_score(F.col("text"), quality.labelled_model(spark, data_dir, docs)) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Ids may be repeated or null, so rows are told apart by a number of their own.  It is
+    stored with them, because a second read could number them in another way.
+    """
+    path = job_folder(spark, "corpus-numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash_dedup.near_duplicates(rows, shingle=3, distance=2, id_col="row_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = (groups.join(rows.select("row_number", "doc_id"), "row_number")
+             .groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number")))
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

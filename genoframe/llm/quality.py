@@ -149,6 +149,20 @@ def learn(docs: DataFrame, good: DataFrame, may_learn: Column, sample: int = 800
     return fit(matrix[is_good], matrix[~is_good]) if is_good.any() and not is_good.all() else None
 
 
+def _values(model: LinearScore | None, part: pa.RecordBatch) -> np.ndarray:
+    return np.full(part.num_rows, 0.5) if model is None else model(features(*flat_bytes(part.column("text"))))
+
+
+def text_score(text: Column, model: LinearScore | None) -> Column:
+    """The score of each text as a column, with the same values as ``score``."""
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(_values(model, part) for part in text_slices([batch], "text", 1 << 20))]))
+
+    return run(text.cast("string"))
+
+
 def score(docs: DataFrame, model: LinearScore | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, score)`` of every whole text, higher for better text.
 
@@ -156,8 +170,7 @@ def score(docs: DataFrame, model: LinearScore | None, id_col: str = "doc_id", te
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 1 << 20):
-            value = np.full(part.num_rows, 0.5) if model is None else model(features(*flat_bytes(part.column("text"))))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(value)], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(_values(model, part))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
@@ -168,10 +181,14 @@ def fold(folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_quality(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Quality of every document (of the documents table by default), learned from two of three folds of the labels."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet") if docs is None else docs
+def labelled_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> LinearScore | None:
+    """A model of good text, learned from two of three folds of the labels."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = learn(docs, labels.filter((F.col("quality") == 1) & (fold(3) != 1)).select("doc_id"), fold(3) != 1)
-    return score(docs, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+    return learn(docs, labels.filter((F.col("quality") == 1) & (fold(3) != 1)).select("doc_id"), fold(3) != 1)
+
+
+def labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two of three folds of the labels."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return score(docs, labelled_model(spark, data_dir, docs)).select("doc_id", (fold(3) == 1).alias("held_out"), "score",
                                      (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -27,6 +29,19 @@ def test_stages(spark, data_root, tmp_path):
     assert sorted(bytes(text).decode() for text in kept["tokens"].decoded) == sorted(kept["source_mix"].text)
 
 
+def test_repeated_and_missing_ids(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    good = corpus_pipeline.keep_good_text(spark, docs.unionByName(nameless), folder).toPandas()
+    assert 0 < good.doc_id.isna().sum() < docs.count()
+    assert sorted(good.text[good.doc_id.isna()]) == sorted(good.text[good.doc_id.notna()])
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, folder).toPandas()
+    again = docs.unionByName(docs).unionByName(nameless)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, again, folder).toPandas()
+    assert sorted(kept.doc_id) == sorted(once.doc_id)
+
+
 def test_empty_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
