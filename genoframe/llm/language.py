@@ -28,7 +28,6 @@ from .quality import fold
 from .texts import RunRows, byte_slices, flat_bytes, text_slices
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8
 LONGEST_WORD = 32       # bytes; longer words are scored in parts of this size
 
 
@@ -38,37 +37,47 @@ class PieceLattice:
     def __init__(self, pieces: Iterable[bytes]):
         self.number = {piece: i for i, piece in enumerate(pieces)}
         self.missing = len(self.number)
+        self.longest = max(map(len, self.number), default=1)
 
     def by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``(rows, pieces)``; ``pieces[w, start, size - 1]`` is the piece number or ``missing``."""
+        """``(rows, pieces)``; ``pieces[w, start, size - 1]`` is the piece number or ``missing``.
+
+        The last axis ends with the longest piece found in these words.
+        """
         groups = defaultdict(list)
         for row, word in enumerate(words):
             groups[len(word)].append(row)
         number, missing = self.number.get, self.missing
         for n, rows in groups.items():
-            flat = [number(words[row][a:a + size], missing) if a + size <= n else missing
-                    for row in rows for a in range(n) for size in range(1, LONGEST_PIECE + 1)]
-            yield np.array(rows), np.array(flat, np.int32).reshape(len(rows), n, LONGEST_PIECE)
+            spans = [(a, a + size) for a in range(n) for size in range(1, min(n - a, self.longest) + 1)]
+            start, end = np.array(spans).T
+            found = np.array([number(word[a:b], missing) for word in map(words.__getitem__, rows) for a, b in spans],
+                             np.int32).reshape(len(rows), len(spans))
+            size = end - start
+            pieces = np.full((len(rows), n, size[(found != missing).any(axis=0)].max(initial=1)), missing, np.int32)
+            short = size <= pieces.shape[2]
+            pieces[:, start[short], size[short] - 1] = found[:, short]
+            yield np.array(rows), pieces
 
     @staticmethod
     def forward(pieces: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """``sums[w, end, language]``: probability of the first ``end`` bytes over all segmentations."""
-        m, n, _ = pieces.shape
+        m, n, longest = pieces.shape
         sums = np.zeros((m, n + 1, chance.shape[1]))
         sums[:, 0] = 1
         for end in range(1, n + 1):
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
+            for size in range(1, min(end, longest) + 1):
                 sums[:, end] += sums[:, end - size] * chance[pieces[:, end - size, size - 1]]
         return sums
 
     def expected(self, pieces: np.ndarray, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, for ``counts[w, language]`` occurrences of the words."""
-        m, n, _ = pieces.shape
+        m, n, longest = pieces.shape
         before, after = self.forward(pieces, chance), np.zeros((m, n + 1, chance.shape[1]))
         after[:, n] = counts / np.maximum(before[:, n], 1e-290)
         used = np.zeros_like(chance)
         for start in range(n - 1, -1, -1):
-            for size in range(1, min(n - start, LONGEST_PIECE) + 1):
+            for size in range(1, min(n - start, longest) + 1):
                 piece = pieces[:, start, size - 1]
                 share = chance[piece] * after[:, start + size]
                 after[:, start] += share
@@ -207,7 +216,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 def vocabulary(ranks_path: str) -> list[bytes]:
     """Pieces of a rank file that can occur in a lower-case word, single bytes included."""
     return sorted(token for token in read_ranks(ranks_path)
-                  if len(token) == 1 or (len(token) <= LONGEST_PIECE and token.lstrip(b" ") and token == token.lower()))
+                  if len(token) == 1 or (token.lstrip(b" ") and token == token.lower()))
 
 
 def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

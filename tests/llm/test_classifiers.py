@@ -42,6 +42,17 @@ def test_forward_sum_covers_all_segmentations():
     assert lattice.forward(group, chance)[0, -1, 0] == pytest.approx(want)
 
 
+def test_long_pieces_count():
+    pieces = language.vocabulary(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    word = b" government"
+    chance = np.zeros((len(pieces) + 1, 1))
+    chance[pieces.index(word)] = 0.25
+    lattice = language.PieceLattice(pieces)
+    (_, group), = lattice.by_length([word])
+    assert lattice.forward(group, chance)[0, -1, 0] == 0.25
+    assert lattice.expected(group, chance, np.array([[3.0]]))[pieces.index(word), 0] == pytest.approx(3)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "en", 1.0), (2, "", None, 1.0), (3, "123 !!", "en", 1.0), (4, "the end", "en", 1.0),
                                   (5, "l'été " * 20000, "fr", 1.0), (6, "é" * 5000, "fr", 1.0), (None, "the", "en", 1.0)],
