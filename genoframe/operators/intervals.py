@@ -13,7 +13,7 @@ size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import broadcast_if_small
@@ -40,3 +40,47 @@ def point_in_interval(points: DataFrame, intervals: DataFrame, *,
     joined = pts.join(ivs, (pts[point_chrom] == ivs[chrom]) & (pts["_bin"] == ivs["_bin"]))
     return joined.filter((F.col(point_pos) >= F.col(start)) & (F.col(point_pos) <= F.col(end))) \
         .drop(pts["_bin"]).drop(ivs["_bin"])
+
+
+def nearest_interval(points: DataFrame, intervals: DataFrame, name: str, *, point_chrom: str = "chrom", point_pos: str = "pos",
+                     chrom: str = "SEQNAME", start: str = "START", end: str = "END", bits: int = 20) -> DataFrame:
+    """For each distinct point that no closed interval contains: ``distance``, ``side`` and the nearest interval's ``name``.
+
+    Points and interval starts are merged in sorted order.  The furthest end reached so far
+    tells whether a point is covered, and otherwise where the nearest interval below it ends.
+    The merge runs per stretch of ``2**bits`` positions.  What intervals of other stretches
+    add follows from one row per stretch, so no task sorts a whole chromosome.
+
+    ``side`` is 'above' or 'below' the point.  Ties go to the smallest ``name``.  A point
+    on a chromosome without intervals has NULLs.
+    """
+    place = ["_chrom", "_stretch"]
+    at = F.col("_at")
+    pts = points.select(F.col(point_chrom).alias("_chrom"), F.col(point_pos).cast("bigint").alias("_at"), F.lit(True).alias("_asked"))
+    ivs = intervals.select(F.col(chrom).alias("_chrom"), F.col(start).cast("bigint").alias("_at"), F.lit(False).alias("_asked"),
+                           F.col(end).cast("bigint").alias("_end"), F.col(name))
+    events = (pts.unionByName(ivs.drop(name), allowMissingColumns=True).withColumn("_stretch", F.shiftright("_at", bits)))
+    opened = F.when(~F.col("_asked"), at)
+
+    along = Window.partitionBy("_chrom").orderBy("_stretch")
+    others = (events.groupBy(*place).agg(F.max("_end").alias("_furthest"), F.min(opened).alias("_first"))
+              .select(*place, F.max("_furthest").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+                      F.min("_first").over(along.rowsBetween(1, Window.unboundedFollowing)).alias("_after")))
+    # An interval that starts at the point comes before it.
+    within = Window.partitionBy(*place).orderBy("_at", "_asked")
+    merged = (events.withColumn("_reached", F.max("_end").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_next", F.min(opened).over(within.rowsBetween(1, Window.unboundedFollowing)))
+              .filter("_asked").join(others, place)
+              .select("_chrom", "_at", F.greatest("_reached", "_before").alias("_below"), F.least("_next", "_after").alias("_above")))
+    outside = merged.filter(F.col("_below").isNull() | (F.col("_below") < at)) \
+        .withColumn("distance", F.least(at - F.col("_below"), F.col("_above") - at))
+    # The interval on each side counts only if it is as near as the other.
+    outside = (outside.withColumn("_below", F.when(at - F.col("_below") == F.col("distance"), F.col("_below")))
+               .withColumn("_above", F.when(F.col("_above") - at == F.col("distance"), F.col("_above"))))
+    by_end = ivs.groupBy("_chrom", F.col("_end").alias("_below")).agg(F.min(name).alias("_lower"))
+    by_start = ivs.groupBy("_chrom", F.col("_at").alias("_above")).agg(F.min(name).alias("_upper"))
+    found = outside.join(broadcast_if_small(by_end), ["_chrom", "_below"], "left").join(broadcast_if_small(by_start), ["_chrom", "_above"], "left")
+    nearest = F.least("_lower", "_upper")
+    return found.select(F.col("_chrom").alias(point_chrom), at.alias(point_pos), "distance",
+                        F.when(nearest == F.col("_lower"), "below").when(nearest == F.col("_upper"), "above").alias("side"),
+                        nearest.alias(name))

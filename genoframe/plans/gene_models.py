@@ -208,7 +208,7 @@ FROM s
 """
 
 # Feature rows with the attribute keys ``ak`` and values ``av`` of each row.
-_FEATURE_ATTRS_SQL = r"""
+FEATURE_VIEW_SQL = r"""
 WITH l AS (
   SELECT source_file, line_no,
          CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS v
@@ -217,7 +217,7 @@ f AS (
   SELECT source_file, line_no, string_split(v, chr(9)) AS p
   FROM l WHERE v <> '' AND NOT starts_with(v, '#')),
 a AS (
-  SELECT source_file, line_no, p[1] AS SEQNAME, p[3] AS REGION,
+  SELECT source_file, line_no, p[1] AS SEQNAME, p[3] AS REGION, p[7] AS STRAND,
          CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS "START",
          CASE WHEN regexp_full_match(p[5], '[0-9]+') THEN TRY_CAST(p[5] AS INTEGER) END AS "END",
          regexp_extract_all(p[9], '([A-Za-z0-9_]+)\s+"([^"]*)"', 1) AS ak,
@@ -231,7 +231,7 @@ g AS (
   FROM a)
 """
 
-GENE_SPANS_SQL = _FEATURE_ATTRS_SQL + r"""
+GENE_SPANS_SQL = FEATURE_VIEW_SQL + r"""
 SELECT source_file, gene_id, arg_min_null(SEQNAME, line_no) AS seqname,
        arg_min_null(gene_name, line_no) AS gene_name, min("START") AS gene_start, max("END") AS gene_end,
        CAST(count(DISTINCT transcript_id) AS BIGINT) AS n_transcripts,
@@ -239,7 +239,7 @@ SELECT source_file, gene_id, arg_min_null(SEQNAME, line_no) AS seqname,
 FROM g WHERE gene_id IS NOT NULL GROUP BY source_file, gene_id
 """
 
-TRANSCRIPT_EXON_COUNTS_SQL = _FEATURE_ATTRS_SQL + r"""
+TRANSCRIPT_EXON_COUNTS_SQL = FEATURE_VIEW_SQL + r"""
 SELECT source_file, transcript_id, arg_min_null(gene_id, line_no) AS gene_id,
        CAST(count(*) AS BIGINT) AS n_exons,
        CAST(coalesce(sum(CASE WHEN "START" <= "END" THEN CAST("END" AS BIGINT) - "START" + 1 END), 0) AS BIGINT)
@@ -260,7 +260,7 @@ SELECT FEATURE, REGION, count(*) AS n_features, count(LENGTH) AS n_lengths, avg(
 FROM n GROUP BY FEATURE, REGION
 """
 
-GTF_ATTRIBUTES_SQL = _FEATURE_ATTRS_SQL + r"""
+GTF_ATTRIBUTES_SQL = FEATURE_VIEW_SQL + r"""
 SELECT DISTINCT source_file, line_no, k AS attr_key, av[len(ak) + 1 - list_position(list_reverse(ak), k)] AS attr_value
 FROM g, unnest(ak) AS u(k)
 """
@@ -284,7 +284,7 @@ FEATURE_PREVIEW_SQL = SHORT_CODING_FEATURES_SQL + r"""
 ORDER BY source_file, line_no LIMIT 20
 """
 
-MERGED_EXON_REGIONS_SQL = _FEATURE_ATTRS_SQL + r""",
+MERGED_EXON_REGIONS_SQL = FEATURE_VIEW_SQL + r""",
 ex AS (
   SELECT source_file, gene_id, "START" AS s, "END" AS e FROM g
   WHERE REGION = 'exon' AND gene_id IS NOT NULL AND "START" IS NOT NULL AND "END" IS NOT NULL
@@ -301,7 +301,7 @@ SELECT source_file, gene_id, min(s) AS region_start, max(e) AS region_end, count
 FROM grp GROUP BY source_file, gene_id, rid
 """
 
-GENE_MODEL_RELEASE_DIFF_SQL = _FEATURE_ATTRS_SQL + r""",
+GENE_MODEL_RELEASE_DIFF_SQL = FEATURE_VIEW_SQL + r""",
 sp AS (
   SELECT source_file, gene_id, arg_min_null(SEQNAME, line_no) AS seqname, min("START") AS gene_start,
          max("END") AS gene_end

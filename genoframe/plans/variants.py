@@ -283,7 +283,7 @@ def info_flag_sql(key: str) -> str:
     return f"coalesce(len(list_filter(kv, lambda x: split_part(x, '=', 1) = '{key}')) > 0, false)"
 
 
-def _int_sql(x: str, pattern: str = "[+-]?[0-9]+", kind: str = "INTEGER") -> str:
+def int_sql(x: str, pattern: str = "[+-]?[0-9]+", kind: str = "INTEGER") -> str:
     return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS {kind}) END)"
 
 
@@ -300,7 +300,7 @@ def info_value_sql(key: str) -> str:
 
 def info_int_sql(key: str) -> str:
     """DuckDB expression: INFO key ``key`` as a 32-bit integer (NULL when not a whole number)."""
-    return _int_sql(_info_sql(key))
+    return int_sql(_info_sql(key))
 
 
 def info_double_sql(key: str) -> str:
@@ -312,8 +312,8 @@ def text_double_sql(x: str) -> str:
     """DuckDB expression: text ``x`` as a double (NULL when not a plain number)."""
     return _double_sql(x)
 
-_CALLERS_SQL = _int_sql(_info_sql("CALLERS_COUNT"))
-_POS_SQL = _int_sql("p[2]", "[0-9]+", "BIGINT")
+_CALLERS_SQL = int_sql(_info_sql("CALLERS_COUNT"))
+_POS_SQL = int_sql("p[2]", "[0-9]+", "BIGINT")
 _FIRST_ANN_SQL = f"string_split(string_split({_info_sql('ANN')}, ',')[1], '|')"
 _FIRST_LOF_SQL = (f"string_split(string_split(replace(replace({_info_sql('LOF')}, '(', ''), ')', ''), ',')[1], '|')")
 
@@ -340,8 +340,8 @@ SELECT source_file, line_no, {_CALLERS_SQL} AS callers_count,
        {info_flag_sql('SEURAT')} AS seurat, {info_flag_sql('MUTECT')} AS mutect, {info_flag_sql('STRELKA')} AS strelka,
        {info_flag_sql('1000G')} AS in_1000g, {info_flag_sql('COSMIC_C')} AS cosmic_c,
        {info_flag_sql('COSMIC_NC')} AS cosmic_nc, {info_flag_sql('DB')} AS db, {info_flag_sql('NHLBI')} AS nhlbi,
-       {_int_sql(_info_sql('RNA_REF_COUNT'))} AS rna_ref_count,
-       {_int_sql(_info_sql('RNA_ALT_COUNT'))} AS rna_alt_count,
+       {int_sql(_info_sql('RNA_REF_COUNT'))} AS rna_ref_count,
+       {int_sql(_info_sql('RNA_ALT_COUNT'))} AS rna_alt_count,
        {_double_sql(_info_sql('RNA_ALT_FREQ'))} AS rna_alt_freq
 FROM k
 """
@@ -371,7 +371,7 @@ def _part_sql(i: int) -> str:
 
 
 def _half_sql(i: int, j: int) -> str:
-    return _int_sql(f"string_split({_part_sql(i)}, '/')[{j}]")
+    return int_sql(f"string_split({_part_sql(i)}, '/')[{j}]")
 
 
 EFFECT_ROWS_SQL = EFFECT_ENTRY_VIEW_SQL + f"""
@@ -391,7 +391,7 @@ SELECT source_file, line_no, ann_index,
        {_half_sql(12, 1)} AS cdna_pos, {_half_sql(12, 2)} AS cdna_len,
        {_half_sql(13, 1)} AS cds_pos, {_half_sql(13, 2)} AS cds_len,
        {_half_sql(14, 1)} AS aa_pos, {_half_sql(14, 2)} AS aa_len,
-       {_int_sql(_part_sql(15))} AS distance, {_part_sql(16)} AS errors
+       {int_sql(_part_sql(15))} AS distance, {_part_sql(16)} AS errors
 FROM e WHERE ann_index IS NOT NULL
 """
 
@@ -401,16 +401,25 @@ def _format_value_sql(key: str) -> str:
     return f"fv[len(fk) + 1 - list_position(list_reverse(fk), '{key}')]"
 
 
-VCF_GENOTYPES_SQL = _RECORDS_SQL + f""",
+_SAMPLE_VALUES_SQL = _RECORDS_SQL + """,
 g AS (
   SELECT source_file, line_no, CAST(s.i AS INTEGER) AS sample_index, string_split(p[9], ':') AS fk,
          string_split(p[10 + s.i], ':') AS fv
   FROM k, (VALUES (0), (1)) AS s(i))
+"""
+
+# Read depth and the depths of all alleles in the tumor sample.
+TUMOR_DEPTHS_SQL = _SAMPLE_VALUES_SQL + f"""
+SELECT source_file, line_no, {int_sql(_format_value_sql('DP'))} AS dp, string_split({_format_value_sql('AD')}, ',') AS depths
+FROM g WHERE sample_index = 1
+"""
+
+VCF_GENOTYPES_SQL = _SAMPLE_VALUES_SQL + f"""
 SELECT source_file, line_no, sample_index,
        CASE WHEN {_format_value_sql('GT')} IN ('.', '') THEN NULL ELSE {_format_value_sql('GT')} END AS gt,
-       {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
-       {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
-       {_double_sql(_format_value_sql('AR'))} AS ar, {_int_sql(_format_value_sql('DP'))} AS dp
+       {int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
+       {int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
+       {_double_sql(_format_value_sql('AR'))} AS ar, {int_sql(_format_value_sql('DP'))} AS dp
 FROM g
 """
 
@@ -428,7 +437,7 @@ x AS (
 
 VCF_LOF_SQL = LOF_ENTRY_VIEW_SQL + f"""
 SELECT source_file, line_no, lof_index, nullif(parts[1], '') AS lof_gene, nullif(parts[2], '') AS lof_gene_id,
-       {_int_sql('parts[3]')} AS num_transcripts, {_double_sql('parts[4]')} AS fraction
+       {int_sql('parts[3]')} AS num_transcripts, {_double_sql('parts[4]')} AS fraction
 FROM x
 """
 
@@ -456,9 +465,9 @@ FROM d GROUP BY source_file, v HAVING count(*) >= 2
 # Tumor allele depths ``ad_ref``, ``ad_alt`` and ``dp`` of every record.
 TUMOR_DEPTHS_VIEW_SQL = RECORD_VIEW_SQL + f""",
 td AS (
-  SELECT t.*, {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
-         {_int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
-         {_int_sql(_format_value_sql('DP'))} AS dp
+  SELECT t.*, {int_sql(f"string_split({_format_value_sql('AD')}, ',')[1]")} AS ad_ref,
+         {int_sql(f"string_split({_format_value_sql('AD')}, ',')[2]")} AS ad_alt,
+         {int_sql(_format_value_sql('DP'))} AS dp
   FROM t JOIN (SELECT source_file, line_no, string_split(p[9], ':') AS fk, string_split(p[11], ':') AS fv FROM k)
        USING (source_file, line_no)),
 tv AS (
