@@ -73,3 +73,8 @@ def split_literal(c, sep: str, limit: int = -1) -> Column:
     """Split on a literal separator (regex metacharacters are escaped)."""
     import re
     return F.split(col_(c), re.escape(sep), limit)
+
+
+def folder_key(c) -> Column:
+    """A storage folder's name for a value.  Folder names alone cannot tell NULL from an empty text."""
+    return F.coalesce(F.concat(F.lit("="), col_(c)), F.lit("none"))

@@ -28,10 +28,14 @@ def in_order(files: DataFrame) -> DataFrame:
             .withColumn("next_file", F.lead("source_file").over(order)))
 
 
+def latest(inputs: DataFrame) -> DataFrame:
+    """``sample_key, source_file`` of each sample's latest delivery."""
+    return in_order(deliveries(inputs)).filter(F.col("next_file").isNull()).select("sample_key", "source_file")
+
+
 def current_records(inputs: DataFrame, *columns: Column) -> DataFrame:
     """Records of each sample's latest delivery: ``sample_key, source_file, line_no`` and ``columns``."""
-    latest = in_order(deliveries(inputs)).filter(F.col("next_file").isNull()).select("sample_key", "source_file")
-    return vcf.parse_records(inputs, *columns).join(broadcast_if_small(latest), "source_file")
+    return vcf.parse_records(inputs, *columns).join(broadcast_if_small(latest(inputs)), "source_file")
 
 
 def changes(inputs: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ a sample.  Two exact steps avoid most pairs:
 Every candidate pair is verified by counting its shared samples.
 
 Components come from min-label propagation: every gene starts with its own
-name and repeatedly takes the smallest label among itself and its neighbours
-until nothing changes, so each gene ends with the smallest gene name of its
-component.  Every round is checkpointed to the shared checkpoint folder to keep
+name and repeatedly takes the smallest label among itself and its neighbours, and
+then the label of the gene that this label names, until nothing changes.  Each gene
+ends with the smallest gene name of its component, after few rounds even in a long
+chain.  Every round is checkpointed to the shared checkpoint folder to keep
 the plan short.
 """
 
@@ -91,9 +92,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "g
         offers = (both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("offer")), "b")
                   .groupBy(F.col("a").alias("v")).agg(F.min("offer").alias("offer")))
         updated = (labels.join(offers, "v", "left")
-                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        updated = materialize(updated)
+                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("before")))
+        further = labels.select(F.col("v").alias("label"), F.col("label").alias("further"))
+        updated = materialize(updated.join(further, "label").select(
+            "v", F.least("label", "further").alias("label"), (F.least("label", "further") < F.col("before")).alias("changed")))
         if updated.filter("changed").limit(1).count() == 0:
             labels = updated.drop("changed")
             break

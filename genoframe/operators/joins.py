@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 # Text size of the largest table that is copied to every executor.
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:

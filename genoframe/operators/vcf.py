@@ -133,9 +133,15 @@ def attach_sample(df: DataFrame, samples: DataFrame, pick: str = "first",
 # ---------------------------------------------------------------- records
 
 def single_lines(inputs: DataFrame) -> DataFrame:
-    """``inputs`` with each line once; only lines of files that repeat some are shuffled."""
-    counts = inputs.groupBy("source_file", "line_no").count()
-    repeating = broadcast_if_small(counts.filter("count > 1").select("source_file").distinct())
+    """``inputs`` with each line once; only lines of files that repeat some are shuffled.
+
+    A file repeats lines if some stretch of it has more rows than different line numbers.
+    Bitmaps count these, so one small row per stretch of 32,768 lines is shuffled.
+    """
+    lines = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    counts = (inputs.groupBy("source_file", F.bitmap_bucket_number("line_no").alias("_bucket"))
+              .agg((F.count(F.lit(1)) > lines).alias("_repeats")))
+    repeating = broadcast_if_small(counts.filter("_repeats").select("source_file").distinct())
     once = inputs.join(repeating, "source_file", "left_anti")
     copies = inputs.join(repeating, "source_file", "left_semi")
     return once.unionByName(copies.dropDuplicates(["source_file", "line_no"]))

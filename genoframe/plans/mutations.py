@@ -108,7 +108,7 @@ def variant_nearest_exon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views by name).  ``o`` holds the deliveries of each
 # sample in order, and ``c`` the consensus records of the latest ones.
-_CURRENT_SQL = f"""
+CURRENT_SQL = f"""
 WITH r AS MATERIALIZED ({RECORD_VIEW_SQL} SELECT * FROM t),
 d AS (
   SELECT source_file, landed_at, coalesce(sample_id_first, source_file) AS sample_key
@@ -121,7 +121,7 @@ c AS MATERIALIZED (
   WHERE next_file IS NULL AND callers_count >= 2 AND pos IS NOT NULL)
 """
 
-COHORT_MUTATION_TABLE_SQL = _CURRENT_SQL + f""",
+COHORT_MUTATION_TABLE_SQL = CURRENT_SQL + f""",
 a AS (
   SELECT c.*, CAST(i AS INTEGER) AS allele_index, string_split(alt, ',')[i] AS allele
   FROM c, generate_series(1, len(string_split(alt, ','))) AS g(i) WHERE ref IS NOT NULL AND alt IS NOT NULL),
@@ -146,7 +146,7 @@ SELECT m.source_file, m.line_no, allele_index, top.gene AS Hugo_Symbol, chrom AS
 FROM m JOIN ({TUMOR_DEPTHS_SQL}) USING (source_file, line_no) LEFT JOIN t USING (source_file, line_no, allele)
 """
 
-MUTATION_CLUSTERS_SQL = _CURRENT_SQL + """,
+MUTATION_CLUSTERS_SQL = CURRENT_SQL + """,
 p AS (SELECT DISTINCT sample_key, chrom, pos FROM c WHERE ref IN ('A', 'C', 'G', 'T') AND alt IN ('A', 'C', 'G', 'T')),
 s AS (SELECT *, coalesce(pos - lag(pos) OVER w > 1000, true) AS opens FROM p WINDOW w AS (PARTITION BY sample_key, chrom ORDER BY pos)),
 k AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY sample_key, chrom ORDER BY pos) AS cluster FROM s)
@@ -154,7 +154,7 @@ SELECT sample_key, chrom, min(pos) AS cluster_start, max(pos) AS cluster_end, co
 FROM k GROUP BY sample_key, chrom, cluster HAVING count(*) >= 6
 """
 
-REDELIVERY_CHANGES_SQL = _CURRENT_SQL + """,
+REDELIVERY_CHANGES_SQL = CURRENT_SQL + """,
 v AS (SELECT source_file, chrom, pos, ref, alt, max(callers_count) AS n FROM r GROUP BY ALL),
 later AS (SELECT o.*, chrom, pos, ref, alt, n FROM o JOIN v USING (source_file) WHERE previous_file IS NOT NULL),
 earlier AS (SELECT o.*, chrom, pos, ref, alt, n FROM o JOIN v ON v.source_file = o.previous_file),
@@ -169,7 +169,7 @@ b AS (
 SELECT * FROM b WHERE change IS NOT NULL
 """
 
-GENE_EXONIC_MUTATION_RATE_SQL = _CURRENT_SQL + f""",
+GENE_EXONIC_MUTATION_RATE_SQL = CURRENT_SQL + f""",
 v AS (SELECT DISTINCT sample_key, chrom, pos, ref, alt FROM c),
 g AS (SELECT source_file AS gtf_file, gene_id, seqname, region_start, region_end
       FROM ({MERGED_EXON_REGIONS_SQL}) JOIN ({GENE_SPANS_SQL}) USING (source_file, gene_id)),
@@ -181,7 +181,7 @@ SELECT gtf_file, gene_id, exonic_bases, coalesce(n_variants, 0) AS n_variants, c
 FROM z LEFT JOIN h USING (gtf_file, gene_id)
 """
 
-SAMPLE_NEAREST_MATCH_SQL = _CURRENT_SQL + """,
+SAMPLE_NEAREST_MATCH_SQL = CURRENT_SQL + """,
 v AS (SELECT DISTINCT sample_key, {'c': chrom, 'p': pos, 'r': ref, 'a': alt} AS site FROM c),
 n AS (SELECT sample_key, count(*) AS n_sites FROM v GROUP BY ALL),
 p AS (SELECT a.sample_key, b.sample_key AS match_key, count(*) AS n_shared

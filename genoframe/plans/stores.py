@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import folder_key
 from ..operators import vcf
 from ..operators.intervals import point_in_interval
 from ..session import job_folder
@@ -33,18 +34,19 @@ def typed_effect_rows(inputs: DataFrame) -> DataFrame:
 
 
 def write_variant_table(rows: DataFrame, target: str, mode: str = "append") -> None:
-    """Store typed effect rows partitioned by sample.
+    """Store typed effect rows in a folder per sample, with the sample id in the rows.
 
     Rows are rebalanced by sample first, so each task writes the folders of
     few samples (about one file per sample instead of one per task and
     sample); adaptive execution splits a sample too large for one task and
     merges small ones.
     """
-    rows.hint("rebalance", "sample_id").write.mode(mode).partitionBy("sample_id").parquet(target)
+    (rows.withColumn("sample_folder", folder_key("sample_id")).hint("rebalance", "sample_folder")
+     .write.mode(mode).partitionBy("sample_folder").parquet(target))
 
 
 def read_variant_table(spark: SparkSession, target: str, schema) -> DataFrame:
-    """Read the stored table with its declared schema (partition values keep their text type)."""
+    """Read the stored table with its declared schema."""
     return spark.read.schema(schema).parquet(target)
 
 
@@ -53,8 +55,7 @@ def cohort_variant_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = typed_effect_rows(vcf_inputs(spark, data_dir))
     target = job_folder(spark, "variant_table")
     write_variant_table(rows, target)
-    schema = rows.select(*[c for c in rows.columns if c != "sample_id"], "sample_id").schema
-    stored = read_variant_table(spark, target, schema)
+    stored = read_variant_table(spark, target, rows.schema)
     return stored.groupBy("sample_id").agg(
         F.count_distinct("source_file").alias("n_files"),
         F.count_distinct("source_file", "line_no").alias("n_records"),

@@ -6,7 +6,7 @@ directory ``vcf/`` of the table; each function takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import vcf
@@ -168,16 +168,20 @@ def caller_consensus(spark: SparkSession, data_dir: str, min_callers: int = 2) -
 
 # ---------------------------------------------------------------- data quality
 
-def quarantine_vcf_records(inputs: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write unparseable record lines with a reason; return the good records' keys and text.
+def record_fault() -> Column:
+    """Why a record line with ``pos`` and ``n_fields`` cannot be parsed, or NULL.
 
-    A record line is bad with 'few_fields' below 8 tab-separated fields, else
-    'bad_pos' when POS is not a positive whole number.
+    It is bad with 'few_fields' below 8 tab-separated fields, else 'bad_pos' when POS is
+    not a positive whole number.
     """
+    return (F.when(F.col("n_fields") < 8, "few_fields")
+            .when(F.col("pos").isNull() | (F.col("pos") == 0), "bad_pos"))
+
+
+def quarantine_vcf_records(inputs: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write unparseable record lines with a reason; return the good records' keys and text."""
     recs = vcf.parse_records(inputs, F.col("value"), *site("pos", "n_fields"))
-    reason = (F.when(F.col("n_fields") < 8, "few_fields")
-              .when(F.col("pos").isNull() | (F.col("pos") == 0), "bad_pos"))
-    tagged = recs.withColumn("reason", reason)
+    tagged = recs.withColumn("reason", record_fault())
     write_quarantine(tagged.filter(F.col("reason").isNotNull())
                      .select("source_file", "line_no", "reason", "value"), quarantine_path)
     return tagged.filter(F.col("reason").isNull()).drop("reason")

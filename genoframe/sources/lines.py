@@ -41,7 +41,7 @@ def scan_text_files(spark: SparkSession, directory: str, pattern: str = "*",
     shared folder, and both steps use that copy.  ``landed_at`` is the file's
     modification time.
     """
-    reader = spark.read.option("pathGlobFilter", pattern)
+    reader = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = (reader.text(directory)
