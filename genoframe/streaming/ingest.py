@@ -93,20 +93,20 @@ def update_current(spark: SparkSession, store: str, landed: DataFrame) -> None:
      .partitionBy("source_file").parquet(f"{store}/current"))
 
 
-def run_stream(stream: DataFrame, store: str, checkpoint: str, directory: str = "vcf/",
-               suffix: str = ".vcf", available_now: bool = True) -> StreamingQuery:
+def run_stream(stream: DataFrame, store: str, checkpoint: str, directory: str = "vcf/", suffix: str = ".vcf",
+               available_now: bool = True, write=write_batch) -> StreamingQuery:
     """Start the incremental ingest of a streaming line DataFrame into ``store``.
 
     Progress is tracked in ``checkpoint``: a restarted query resumes after the
     last committed batch, and a batch that was being written is replayed under
     the same id, which overwrites its partial output.  The id starts with a digest
     of the checkpoint's path, so another checkpoint, which counts from 0 again,
-    adds to the store and replaces nothing.
+    adds to the store and replaces nothing.  ``write`` stores one batch.
     """
     source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"stream-{source}-{batch_id}", store, directory, suffix)
+        write(batch, f"stream-{source}-{batch_id}", store, directory, suffix)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
