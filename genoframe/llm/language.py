@@ -13,6 +13,7 @@ number of times that each piece is used.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -28,7 +29,9 @@ from .quality import fold
 from .texts import RunRows, byte_slices, flat_bytes, text_slices
 
 UNKNOWN = "und"
-LONGEST_WORD = 32       # bytes; longer words are scored in parts of this size
+# Words up to this many bytes are scored together and remembered; longer ones, as in scripts
+# without spaces, are scored one by one.  Both sum over all segmentations.
+LONGEST_WORD = 32
 
 
 class PieceLattice:
@@ -38,6 +41,7 @@ class PieceLattice:
         self.number = {piece: i for i, piece in enumerate(pieces)}
         self.missing = len(self.number)
         self.longest = max(map(len, self.number), default=1)
+        self.beginnings = {piece[:size] for piece in self.number for size in range(1, len(piece) + 1)}
 
     def by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(rows, pieces)``; ``pieces[w, start, size - 1]`` is the piece number or ``missing``.
@@ -70,6 +74,29 @@ class PieceLattice:
                 sums[:, end] += sums[:, end - size] * chance[pieces[:, end - size, size - 1]]
         return sums
 
+    def forward_log(self, word: bytes, chance: np.ndarray) -> np.ndarray:
+        """Logarithm of the whole sum per language for a word of any length.
+
+        A sum is passed on to every place that a piece reaches, so only as many sums as the
+        longest piece has bytes are held.  They are scaled up as they shrink.
+        """
+        ring = np.zeros((self.longest + 1, chance.shape[1]))
+        ring[0], scale = 1, np.zeros(chance.shape[1])
+        for start in range(len(word)):
+            here = ring[start % len(ring)].copy()
+            ring[start % len(ring)] = 0
+            for end in range(start + 1, min(len(word), start + self.longest) + 1):
+                piece = word[start:end]
+                if piece not in self.beginnings:
+                    break
+                if piece in self.number:
+                    ring[end % len(ring)] += here * chance[self.number[piece]]
+            if start % 16 == 15:
+                top = np.maximum(ring.max(axis=0), 1e-290)
+                ring /= top
+                scale += np.log(top)
+        return scale + np.log(np.maximum(ring[len(word) % len(ring)], 1e-290))
+
     def expected(self, pieces: np.ndarray, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, for ``counts[w, language]`` occurrences of the words."""
         m, n, longest = pieces.shape
@@ -127,8 +154,13 @@ class LanguageModel:
             starts, ends, data, bounds = word_edges(texts)
             total = np.zeros((len(texts) + 1, len(self.languages)))
             if len(starts):
-                row = table(byte_slices(data, starts, ends))
-                running = np.vstack([np.zeros(len(self.languages)), np.cumsum(known[row], axis=0)])
+                each, long = np.zeros((len(starts), len(self.languages))), ends - starts > LONGEST_WORD
+                if not long.all():
+                    row = table(byte_slices(data, starts[~long], ends[~long]))
+                    each[~long] = known[row]
+                for i in np.flatnonzero(long).tolist():
+                    each[i] = lattice.forward_log(_marked(data[starts[i]:ends[i]].tobytes()), self.chance)
+                running = np.vstack([np.zeros(len(self.languages)), np.cumsum(each, axis=0)])
                 total = running[np.searchsorted(starts, bounds)]
             total = np.diff(total, axis=0)
             best = total.argmax(axis=1)
@@ -153,14 +185,20 @@ def word_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     starts = np.flatnonzero(begin)
     stop = np.flatnonzero(~letter)
     ends = np.minimum(stop[np.searchsorted(stop, starts)], np.append(starts[1:], len(data)))
-    parts = np.maximum(1, -(-(ends - starts) // LONGEST_WORD))
-    if len(starts) and parts.max() > 1:
-        at = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        ends = np.minimum(np.repeat(starts, parts) + (at + 1) * LONGEST_WORD, np.repeat(ends, parts))
-        starts = np.repeat(starts, parts) + at * LONGEST_WORD
     return starts, ends, data, bounds
 
 
+def word_parts(starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words cut between characters into parts of about ``LONGEST_WORD`` bytes, which is enough to fit a model on."""
+    parts = np.maximum(1, -(-(ends - starts) // LONGEST_WORD))
+    at = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = np.repeat(starts, parts) + at * LONGEST_WORD
+    for _ in range(3):              # a character has at most three bytes after its first
+        begin -= (at > 0) & ((data[begin] & 0xC0) == 0x80) if len(begin) else 0
+    last = np.append(at[1:] == 0, True)[:len(at)]
+    return begin, np.where(last, np.repeat(ends, parts), np.append(begin[1:], 0)[:len(begin)])
+
+
 def learn(docs: DataFrame, pieces: list[bytes], sample: int = 300, text_col: str = "text",
           lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel | None:
     """Fit on about ``sample`` documents of each language, drawn by a hash of their ids.
@@ -176,6 +214,7 @@ def learn(docs: DataFrame, pieces: list[bytes], sample: int = 300, text_col: str
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             starts, ends, data, bounds = word_edges(part.column("text"))
+            starts, ends = word_parts(starts, ends, data)
             text = np.searchsorted(bounds, starts, "right") - 1
             yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(text)), byte_slices(data, starts, ends)], ["lang", "word"])
 
@@ -214,9 +253,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
 
 def vocabulary(ranks_path: str) -> list[bytes]:
-    """Pieces of a rank file that can occur in a lower-case word, single bytes included."""
-    return sorted(token for token in read_ranks(ranks_path)
-                  if len(token) == 1 or (token.lstrip(b" ") and token == token.lower()))
+    """Pieces of a rank file that can occur in a lower-case word with a space before it, single bytes included."""
+    word = re.compile(rb" ?[a-z\x80-\xff]+")
+    return sorted(token for token in read_ranks(ranks_path) if len(token) == 1 or word.fullmatch(token))
 
 
 def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

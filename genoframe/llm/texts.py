@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str,
@@ -96,38 +96,41 @@ def piece_runs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     letter = kind == 1
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     space, feed = data == 32, data == 10
-    cut = np.zeros(n, bool)
-    cut[1:] = (space | feed)[1:] & ends_visible[:-1]
-    cut[:-1] |= space[:-1] & starts_visible[1:]
-    cut[2:] |= feed[1:-1] & ends_visible[:-2] & starts_visible[2:]
+    first = np.zeros(n, bool)                           # a text's first byte says nothing about the text before it
+    first[bounds[:-1][bounds[:-1] < n]] = True
+    cut = first.copy()
+    cut[1:] |= (space | feed)[1:] & ends_visible[:-1]
+    cut[:-1] |= space[:-1] & starts_visible[1:] & ~first[1:]
+    cut[2:] |= feed[1:-1] & ends_visible[:-2] & starts_visible[2:] & ~first[1:-1]
     cut[1:] |= (kind[1:] == 3) & letter[:-1]
-    first = bounds[:-1]
-    cut[first[first < n]] = True
     return np.flatnonzero(cut)
 
 
 class RunRows:
-    """Row numbers of byte strings, in order of first sight, kept up to ``limit`` strings.
+    """Row numbers of byte strings, in order of first sight, kept up to ``limit`` strings or ``most_bytes`` of them.
 
     ``added`` is called with each list of new strings and the number of rows before them;
-    row numbers start again from 0 once the limit is passed.
+    row numbers start again from 0 once a limit is passed.
     """
 
-    def __init__(self, added: Callable[[list[bytes], int], None], limit: int = 700_000):
-        self.added, self.limit = added, limit
+    def __init__(self, added: Callable[[list[bytes], int], None], limit: int = 500_000, most_bytes: int = 16 << 20):
+        self.added, self.limit, self.most_bytes = added, limit, most_bytes
         self.row: dict[bytes, int] = {}
+        self.held = 0
 
     def __call__(self, runs: pa.Array) -> np.ndarray:
         coded = runs.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.row) > self.limit:
+        if len(self.row) > self.limit or self.held > self.most_bytes:
             self.row.clear()
+            self.held = 0
         row = np.fromiter((self.row.get(run, -1) for run in distinct), np.int64, len(distinct))
         new = np.flatnonzero(row < 0)
         if len(new):
             before, some = len(self.row), distinct[new].tolist()
             row[new] = np.arange(before, before + len(new))
             self.added(some, before)
+            self.held += sum(map(len, some))
             self.row.update(zip(some, range(before, before + len(new))))
         return row[coded.indices.to_numpy()]
 
@@ -138,7 +141,7 @@ class PieceCodes:
     ``encode`` maps a list of byte strings to a list of id sequences; ``limit`` bounds the runs kept.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list], limit: int = 700_000):
+    def __init__(self, encode: Callable[[list[bytes]], list], limit: int = 500_000):
         self.encode, self.rows = encode, RunRows(self._add, limit)
         self.flat, self.edges = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
 

@@ -7,6 +7,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,27 @@ def test_long_pieces_count():
     assert lattice.expected(group, chance, np.array([[3.0]]))[pieces.index(word), 0] == pytest.approx(3)
 
 
+def test_long_words_are_summed_whole():
+    draw = np.random.default_rng(2)
+    pieces = [b"a", b"b", b"ab", b"ba", b"aba", b"bbab"]
+    chance = np.vstack([draw.random((6, 2)) / 4, np.zeros(2)])
+    lattice = language.PieceLattice(pieces)
+    for size in (1, 3, 15, 16, 17, 100):
+        word = bytes(draw.choice([97, 98], size).tolist())
+        (_, group), = lattice.by_length([word])
+        assert lattice.forward_log(word, chance) == pytest.approx(np.log(lattice.forward(group, chance)[0, -1]))
+    # Twice the sum's logarithm for twice the text, though the sum itself is far too small for a number.
+    once, twice = (lattice.forward_log(b"ab" * n, chance) for n in (5000, 10_000))
+    assert (once < -2000).all() and twice == pytest.approx(2 * once, rel=1e-3)
+
+
+def test_words_are_parted_between_characters():
+    text = "né" * 40 + " 漢字" * 2 + "漢" * 30
+    starts, ends, data, _ = language.word_edges(pa.array([text]))
+    parts = [data[a:b].tobytes().decode() for a, b in zip(*language.word_parts(starts, ends, data))]
+    assert "".join(parts) == text.replace(" ", "") and max(len(part.encode()) for part in parts) <= 35
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "en", 1.0), (2, "", None, 1.0), (3, "123 !!", "en", 1.0), (4, "the end", "en", 1.0),
                                   (5, "l'été " * 20000, "fr", 1.0), (6, "é" * 5000, "fr", 1.0), (None, "the", "en", 1.0)],
