@@ -40,6 +40,13 @@ def test_links_and_groups(spark, block):
     assert got == brute_force(rows)
 
 
+def test_copies_count_without_being_compared(spark):
+    # 30,000 copies of one vector would be 450 million pairs.
+    rows = spark.range(30_002).selectExpr("id vec_id", "if(id < 30000, array(1f, 2f), if(id = 30000, array(1f, 2.01f), array(2f, 1f))) embedding", "1 label")
+    found = near_duplicates(rows).groupBy("n_links", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 30_001, 1), (30_000, 0, 30_001)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 
