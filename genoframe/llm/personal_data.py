@@ -7,24 +7,24 @@ way, such as ``(415) 555-0132`` or ``jane [at] example [dot] com``.  So loose pa
 propose more spans, which may overlap, and boosted trees judge each by its format and by
 the characters around it.
 
-The trees learn from a bounded sample of texts.  Cases of personal data are the candidates
-that a strict pattern confirms, and the same data written in other ways at the same place.
-Cases of other text are malformed candidates, and confirmed data that was spoilt.  A
-well-formed candidate without a strict match may be either, so nothing is learned from it.
-For each kind, the threshold is the lowest one of at least a half that reaches the wanted
-precision on documents kept out of the fit.
+The trees learn from made-up sentences, in which it is known what is personal data and
+what only looks like it.  So a text gets the same spans whatever other texts stand beside
+it.  For each kind, the threshold is the lowest one of at least a half that reaches the
+wanted precision on sentences kept out of the fit.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import private_examples
 from .boosting import BoostedTrees
 from .texts import text_slices
 
@@ -42,9 +42,6 @@ _LOOSE = {
     2: re.compile(r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{1,3})?(?![0-9])"),
     3: re.compile(r"(?<![0-9])\+?(?:[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"),
 }
-# Grouped digits, or an unbroken run that can be dialled; other unbroken runs are more often ids or times.
-_PHONE_FORM = re.compile(r"\+.*|(?:[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
-                         r"|1?[2-9][0-9]{2}[2-9][0-9]{6}")
 
 
 def _digits(text: str) -> str:
@@ -87,51 +84,6 @@ def loose_spans(text: str) -> list[Span]:
     return [(kind, *m.span()) for kind, pattern in _LOOSE.items() for m in pattern.finditer(text)]
 
 
-def _usual_form(kind: int, found: str) -> bool:
-    """Whether people write such data in this form; an address ends in letters."""
-    if kind == 0:
-        return re.search(r"[A-Za-z]{2}$", found) is not None
-    return _PHONE_FORM.fullmatch(found) is not None if kind == 3 else _valid(kind, found)
-
-
-def _well_formed(text: str, span: Span) -> bool:
-    """Whether a candidate may be personal data: in a usual form and, for phone numbers, no part of a longer name."""
-    kind, start, end = span
-    inside = kind == 3 and (re.match(r"[\w=#/]", text[max(0, start - 1):start]) or re.match(r"\w", text[end:end + 1]))
-    return not inside and _usual_form(kind, text[start:end])
-
-
-def _rewritten(kind: int, found: str) -> Iterator[tuple[str, bool]]:
-    """Other ways to write confirmed data (true), and similar text that is no such data (false)."""
-    digits = _digits(found)
-    if kind == 0:
-        name, domain = found.split("@")
-        for at, dot in ((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."), (" [at] ", ".")):
-            yield name + at + domain.replace(".", dot), True
-        yield from ((f"{name}{at}{len(name)}.{len(found)}", False) for at in (" [at] ", "(at)"))
-    elif kind == 1:
-        yield f"{found[:found.rindex('.')]}.{300 + int(digits[-2:])}", False
-    elif kind == 2:
-        yield found[:-1] + str((int(found[-1]) + 1) % 10), False
-    elif len(digits) >= 10:
-        groups = digits[-10:-7], digits[-7:-4], digits[-4:]
-        ways = [found.lstrip("+"), "({}) {}-{}".format(*groups), *(sign.join(groups) for sign in ("-", ".", " ", ""))]
-        yield from ((way, True) for way in ways if _usual_form(kind, way))
-        yield from ((way, False) for way in (f"a{digits[-10:]}f", f"1{digits[-9:]}"))
-
-
-def _lessons(text: str, span: Span) -> Iterator[tuple[bool, list[float]]]:
-    """``(real, features)`` of confirmed data and of what it is rewritten to, at the same place in the text."""
-    kind, start, end = span
-    yield True, describe(text, span)
-    before, after = text[max(0, start - 12):start], text[end:end + 12]
-    for new, real in _rewritten(kind, text[start:end]):
-        changed = before + new + after
-        for other in _LOOSE[kind].finditer(changed):
-            if len(before) <= other.start() and other.end() <= len(before + new):
-                yield real, describe(changed, (kind, *other.span()))
-
-
 def describe(text: str, span: Span) -> list[float]:
     """Format and surroundings of a candidate."""
     kind, start, end = span
@@ -141,20 +93,21 @@ def describe(text: str, span: Span) -> list[float]:
             found.count(" "), found.startswith("+"), "(" in found, "@" in found,
             max([int(p) for p in re.findall(r"[0-9]{1,4}", found)] or [0]),
             before[-1:].isalnum() or before[-1:] in ("_", "=", "#", "/"), after[:1].isalnum() or after[:1] == "_",
-            sum(c in "=\"':/\\{}<>" for c in before + after), _usual_form(kind, found)]
+            before[-1:].isdigit() or before[-2:-1].isdigit(), after[:2].strip()[:1].isdigit(), found[-2:].isalpha(),
+            all(int(p) < 256 for p in re.findall(r"[0-9]{1,4}", found)),
+            int(digits[-10:-9] or 0), int(digits[-7:-6] or 0), int(digits[:1] or 0)]
 
 
 class Detector:
     """Strict spans plus the loose candidates that the trees accept."""
 
-    def __init__(self, trees: BoostedTrees | None, thresholds: np.ndarray):
+    def __init__(self, trees: BoostedTrees, thresholds: np.ndarray):
         self.trees, self.thresholds = trees, thresholds
 
     def __call__(self, text: str) -> tuple[list[Span], list[Span]]:
         """``(strict, all)`` spans of a text, by kind and start."""
         strict = strict_spans(text)
-        extra = [] if self.trees is None else [
-            span for span in loose_spans(text) if not any(a < span[2] and span[1] < b for _, a, b in strict)]
+        extra = [span for span in loose_spans(text) if not any(a < span[2] and span[1] < b for _, a, b in strict)]
         if not extra:
             return strict, strict
         score = self.trees(np.array([describe(text, span) for span in extra], float))
@@ -166,45 +119,33 @@ class Detector:
         return strict, sorted(kept)
 
 
-def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col: str = "doc_id",
-          text_col: str = "text") -> Detector:
-    """Fit on the candidates of about ``sample`` documents, drawn by a hash of their ids.
+def labelled_candidates(number: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all judged candidates of made-up sentences, and whether each is exactly some personal data."""
+    rows, real = [], []
+    for text, true in private_examples.sentences(number, seed):
+        strict = strict_spans(text)
+        for span in loose_spans(text):
+            # Strict spans are learned from too: their forms occur next to what spoils the strict pattern.
+            if span in strict or not any(a < span[2] and span[1] < b for _, a, b in strict):
+                rows.append(describe(text, span))
+                real.append(span in true)
+    return np.array(rows, float), np.array(real)
 
-    A kind without confirmed candidates outside the fit gets no threshold, so only its strict spans count.
-    """
-    rows = docs.select(F.xxhash64(F.col(id_col), F.lit(21)).alias("draw"), F.col(text_col).cast("string").alias("text"))
-    drawn = rows.filter(F.pmod("draw", F.lit(1 << 30)) / (1 << 30) < sample / max(1, rows.count()))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            out = []
-            for draw, text in zip(part.column("draw").to_pylist(), part.column("text").to_pylist()):
-                if not text or not _may_hold(text):
-                    continue
-                strict = strict_spans(text)
-                for span in loose_spans(text):
-                    touched = [s for s in strict if s[1] < span[2] and span[1] < s[2]]
-                    cases = (_lessons(text, span) if span in touched else
-                             [] if touched or _well_formed(text, span) else [(False, describe(text, span))])
-                    out += [(draw % 4 == 0, real, [float(x) for x in features]) for real, features in cases]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.bool_(), pa.bool_(), pa.list_(pa.float64())))],
-                ["aside", "real", "features"])
-
-    found = drawn.mapInArrow(candidates, "aside boolean, real boolean, features array<double>").toPandas()
-    thresholds = np.full(len(KINDS), np.inf)
-    if len(found) < 20 or found["real"].all() or not found["real"].any() or found["aside"].all():
-        return Detector(None, thresholds)
-    # Rows arrive in no fixed order; sorted, the same sample always gives the same trees.
-    matrix = np.array(found["features"].tolist())
-    order = np.lexsort((*matrix.T, found["real"], found["aside"]))
-    matrix, real, aside = matrix[order], found["real"].to_numpy(bool)[order], found["aside"].to_numpy(bool)[order]
-    trees = BoostedTrees().fit(matrix[~aside], real[~aside].astype(float))
-    score = trees(matrix[aside])
+@cache
+def trained_detector(number: int = 4000, precision: float = 0.99, seed: int = 1) -> Detector:
+    """A detector fitted on ``number`` made-up sentences and calibrated on half as many others.
+
+    The same arguments always give the same detector.  A kind that never reaches the wanted
+    precision gets no threshold, so only its strict spans count.
+    """
+    trees = BoostedTrees(rounds=40, depth=4).fit(*(x.astype(float) for x in labelled_candidates(number, seed)))
+    rows, real = labelled_candidates(number // 2, seed + 1)
+    score, thresholds = trees(rows), np.full(len(KINDS), np.inf)
     for kind in range(len(KINDS)):
-        own = matrix[aside][:, 0] == kind
+        own = rows[:, 0] == kind
         ranked = np.argsort(-score[own], kind="stable")
-        right = np.cumsum(real[aside][own][ranked]) / np.arange(1, own.sum() + 1)
+        right = np.cumsum(real[own][ranked]) / np.arange(1, own.sum() + 1)
         good = np.flatnonzero(right >= precision)
         if len(good):
             below = score[own][ranked][good[-1] + 1:good[-1] + 2]      # the first candidate that must stay out
@@ -261,7 +202,7 @@ def redact(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataF
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans found."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = find(docs, learn(docs))
+    found = find(docs, trained_detector())
 
     def joined(column: str):
         return F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

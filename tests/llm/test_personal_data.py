@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from genoframe.llm.personal_data import KINDS, document_personal_data, find, learn, luhn, redact, strict_spans
+from genoframe.llm.personal_data import KINDS, document_personal_data, find, labelled_candidates, luhn, redact, strict_spans, trained_detector
 
 
 def plain(text):
@@ -39,7 +39,7 @@ def test_learned_spans_and_redaction(spark):
             for i in range(400)]
     rows += [(1000, f"call {phone()} {number()} now"), (1001, None), (1002, ""), (1003, "no data"), (None, "me@b.cd")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, spans int")
-    detector = learn(docs)
+    detector = trained_detector()
     found = {r["doc_id"]: r for r in find(docs, detector).collect()}
     assert len(found[7]["strict"]) == 4 and found[7]["spans"] == found[7]["strict"]
     assert found[1000]["strict"] == [] and [s["kind"] for s in found[1000]["spans"]] == ["card", "phone"]
@@ -47,7 +47,7 @@ def test_learned_spans_and_redaction(spark):
     clean = {r["doc_id"]: r["text"] for r in redact(docs, detector).collect()}
     assert clean[1000] == "call [PHONE] [CARD] now" and clean[1001] is None and clean[None] == "[EMAIL]"
     empty = docs.limit(0)
-    assert find(empty, learn(empty)).collect() == []
+    assert find(empty, detector).collect() == []
 
 
 def test_other_ways_of_writing(spark):
@@ -62,12 +62,22 @@ def test_other_ways_of_writing(spark):
              "at 1712345678 id=4155550132 ab4155550132cd 300.1.2.999": None, "sold 5 (at) 3.20 each": None,
              "no 4111111111111112 here": None}
     docs = spark.createDataFrame(list(enumerate([*rows, *cases])), "doc_id long, text string")
-    clean = {r["doc_id"]: r["text"] for r in redact(docs, learn(docs)).collect()}
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, trained_detector()).collect()}
     for i, (text, want) in enumerate(cases.items(), len(rows)):
         assert clean[i] == (want or text)
     assert all(clean[i] == "words [PHONE] and [EMAIL] on" for i in range(300, 900))
 
 
+def test_precision_and_recall_on_other_sentences():
+    """On made-up sentences that neither the fit nor the thresholds have seen."""
+    detector = trained_detector()
+    rows, real = labelled_candidates(2000, 77)
+    taken = detector.trees(rows) >= detector.thresholds[rows[:, 0].astype(int)]
+    for kind in range(4):
+        own = rows[:, 0] == kind
+        assert real[own & taken].mean() > 0.97 and taken[own & real].mean() > 0.9, KINDS[kind]
+
+
 def test_counts_and_digest_of_each_document(spark, tmp_path):
     texts = ["a@b.cd, then 10.0.0.1 and +1 (555) 010-0199", "card 4111 1111 1111 1111, x@y.org x@z.org", "", None, "none"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
