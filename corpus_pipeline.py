@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    clean = personal_data.redact(docs, personal_data.learn(docs))
+    clean = personal_data.redact(docs, personal_data.trained_detector())
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
