@@ -123,9 +123,11 @@ def test_damage_calls_are_learned(spark, tmp_path):
              "MutationAssessor_score", "FATHMM_score", "GERP___RS", "GERP___NR", "CADD_phred"]
     text = text.replace("dbNSFP_CADD_raw", "".join(f"dbNSFP_{k}=1;" for k in other) + "dbNSFP_CADD_raw")
     write_table(lines_df(spark, {"vcf/a.vcf": text}), tmp_path, "vcf_lines")
-    found = models.damage_classifier(spark, str(tmp_path)).orderBy("line_no").collect()
+    predictions = models.damage_classifier(spark, str(tmp_path))
+    found = predictions.orderBy("line_no").collect()
     assert [(r["line_no"], r["predicted_call"]) for r in found] == [(201, "D"), (202, "T")]
     assert found[0]["holdout_accuracy"] > 0.9
+    assert not any("vcf_lines" in name for name in predictions.inputFiles())  # the lines are not parsed again
 
 
 def test_broadcast_is_bound_by_bytes(spark):
