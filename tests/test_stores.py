@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import lines_df
 
-from genoframe.operators import vcf
+from genoframe.operators import fields, vcf
 from genoframe.plans import imports, stores
 from genoframe.sources.lines import scan_text_files
 from genoframe.streaming import ingest
@@ -139,3 +139,17 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
             assert lines.agg({"line_no": "max"}).first()[0] == len(want)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_raw_fields_stay_packed_until_they_are_written(spark, tmp_path):
+    # Made-up file: one record with two annotations and one without any.
+    text = vcf_text("A_1_1_B", 10).replace("|E1", "|E1,T|stop_gained|HIGH|G1|E1") + "\n2\t7\t.\tC\tG\t.\tPASS\tCALLERS_COUNT=2"
+    inputs = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": text}))
+    packed = imports.packed_gene_records(inputs, fields.PER_ANNOTATION_FIELDS)
+    assert packed.schema["snvs"].dataType.elementType.names == ["line_no", "ann_index", "fields"]
+    imports.import_vcf_gene_records(inputs, str(tmp_path / "records"))
+    stored = imports.read_gene_records(spark, str(tmp_path / "records")).select(F.explode("snvs").alias("s")).select("s.*")
+    assert len(stored.columns) == 2 + len(fields.PER_ANNOTATION_FIELDS)
+    found = stored.select("line_no", "ann_index", "POS", "COSMIC_NC", "ANN[*]EFFECT", "LOF[*]PERC").collect()
+    assert sorted(map(tuple, found), key=str) == [(3, 0, "10", "true", "missense_variant", "."),
+                                                  (3, 1, "10", "true", "stop_gained", "."), (4, None, "7", "false", ".", ".")]
