@@ -153,3 +153,13 @@ def test_raw_fields_stay_packed_until_they_are_written(spark, tmp_path):
     found = stored.select("line_no", "ann_index", "POS", "COSMIC_NC", "ANN[*]EFFECT", "LOF[*]PERC").collect()
     assert sorted(map(tuple, found), key=str) == [(3, 0, "10", "true", "missense_variant", "."),
                                                   (3, 1, "10", "true", "stop_gained", "."), (4, None, "7", "false", ".", ".")]
+
+
+def test_document_entries_stay_packed_until_they_are_written(spark, tmp_path):
+    inputs = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": vcf_text("A_1_1_B", 10)}))
+    assert dict(imports.packed_entries(inputs).dtypes)["entry"] == "string"
+    imports.import_vcf_documents(inputs, str(tmp_path / "documents"), fmt="json")
+    assert list((tmp_path / "documents").glob("*/*.json.gz"))
+    entry = spark.read.json(str(tmp_path / "documents")).first()["genes"]["G1"]["#1"]
+    assert (entry["sample"], entry["gene"], entry["ENSG"], entry["snvs"]["POS"]) == ("A_1_1_B", "G1", ".", "10")
+    assert entry["snvs"]["ANN[*]"]["EFFECT"] == "missense_variant" and entry["snvs"]["LOF[*]"]["PERC"] == "."
