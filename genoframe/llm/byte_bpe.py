@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -191,6 +192,27 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     return source.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
+def list_slices(lists: pa.ListArray, most: int = 1 << 18) -> Iterator[pa.ListArray]:
+    """Cut an array of lists so that each slice holds at most ``most`` values, or one longer list."""
+    ends, start = lists.offsets.to_numpy(), 0
+    while start < len(lists) or start == 0:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield lists.slice(start, stop - start)
+        start = stop
+
+
+def decoded_texts(ids: pa.ListArray, text: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of each id list; id ``i`` stands for ``text[edges[i]:edges[i + 1]]``."""
+    codes = ids.flatten().to_numpy(zero_copy_only=False)
+    if len(codes) and (codes.min() < 0 or codes.max() >= len(edges) - 1 or (edges[codes + 1] == edges[codes]).any()):
+        raise ValueError("an id is not in the vocabulary")
+    take, ends = ragged(edges[codes], edges[codes + 1] - edges[codes])
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    found = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text[take])])
+    return pc.if_else(ids.is_valid(), found, pa.scalar(None, pa.binary()))
+
+
 def decode(coded: DataFrame, ranks_path: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``: the bytes that the ids stand for.  Null ids give null; an unknown id fails the job."""
     tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
@@ -198,20 +220,11 @@ def decode(coded: DataFrame, ranks_path: str, ids_col: str = "ids", out_col: str
     shared = coded.sparkSession.sparkContext.broadcast(
         (b"".join(ordered), np.cumsum([0, *map(len, ordered)])))
 
-    @F.pandas_udf("binary")
-    def to_bytes(ids):
+    @F.arrow_udf("binary")
+    def to_bytes(ids: pa.Array) -> pa.Array:
         text, edges = shared.value
         text = np.frombuffer(text, np.uint8)
-
-        def one(code):
-            if code is None:
-                return None
-            code = np.asarray(code, np.int64)
-            if len(code) and (code.min() < 0 or (edges[code + 1] == edges[code]).any()):
-                raise ValueError("an id is not in the vocabulary")
-            return text[ragged(edges[code], edges[code + 1] - edges[code])[0]].tobytes()
-
-        return ids.map(one)
+        return pa.concat_arrays([decoded_texts(part, text, edges) for part in list_slices(ids)])
 
     return coded.withColumn(out_col, to_bytes(F.col(ids_col)))
 

@@ -6,6 +6,8 @@ import base64
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -42,3 +44,14 @@ def test_equals_the_library(spark, joined_spaces):
             text = "no id" if row["doc_id"] is None else texts[row["doc_id"]] or ""
             assert row["ids"] == coder.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
         assert byte_bpe.encode(docs.limit(0), path).count() == 0
+
+
+def test_ids_are_decoded_in_slices_of_bounded_size():
+    text, edges = np.frombuffer(b"abccc", np.uint8), np.array([0, 1, 2, 5])
+    lists = pa.array([[2], [0, 1], None, [], [2, 2, 2], [1]], pa.list_(pa.int32())).slice(1)
+    parts = list(byte_bpe.list_slices(lists, most=2))
+    assert [len(part.flatten()) for part in parts] == [2, 3, 1]
+    assert [found for part in parts for found in byte_bpe.decoded_texts(part, text, edges).to_pylist()] \
+        == [b"ab", None, b"", b"ccccccccc", b"b"]
+    with pytest.raises(ValueError):
+        byte_bpe.decoded_texts(pa.array([[3]], pa.list_(pa.int32())), text, edges)
