@@ -163,3 +163,19 @@ def test_document_entries_stay_packed_until_they_are_written(spark, tmp_path):
     entry = spark.read.json(str(tmp_path / "documents")).first()["genes"]["G1"]["#1"]
     assert (entry["sample"], entry["gene"], entry["ENSG"], entry["snvs"]["POS"]) == ("A_1_1_B", "G1", ".", "10")
     assert entry["snvs"]["ANN[*]"]["EFFECT"] == "missense_variant" and entry["snvs"]["LOF[*]"]["PERC"] == "."
+
+
+def test_gene_records_are_grouped_where_their_lines_are(spark, tmp_path):
+    # Made-up file whose records lie far apart, so that several tasks share it.
+    head, columns, line = vcf_text("A_1_1_B", 10).split("\n")
+    text = "\n".join([head, columns] + [line.replace("\t10\t", f"\t{p}\t") for p in range(10, 22)])
+    inputs = vcf.input_lines(lines_df(spark, {"vcf/a.vcf": text})).withColumn("line_no", F.col("line_no") * 5000)
+    packed = imports.packed_gene_records(inputs, fields.PER_ANNOTATION_FIELDS, in_pieces=True)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    after_lines, found, _ = plan.partition("Exchange hashpartitioning(source_file")
+    assert found and "collect_list" in after_lines and "partial_collect_list" in after_lines
+    imports.import_vcf_gene_records(inputs, str(tmp_path / "records"))
+    stored = imports.read_gene_records(spark, str(tmp_path / "records"))
+    assert stored.select("source_file", "sample", "gene_key").distinct().count() == 1
+    snvs = stored.select("piece", F.explode("snvs").alias("s")).orderBy("piece").select("s.line_no", "s.POS").collect()
+    assert [(r[0], r[1]) for r in snvs] == [(5000 * (i + 3), str(i + 10)) for i in range(12)]
